@@ -32,17 +32,21 @@ def save_table(
     table: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    location: str | None = None,
 ) -> str:
-    """Write ``df`` as a managed table and return its qualified name.
+    """Write ``df`` as a table and return its qualified name.
 
     ``overwrite`` replaces the contents, ``append`` adds rows (keeping repeats), and
-    ``errorifexists`` creates the table and fails if it exists.
+    ``errorifexists`` creates the table and fails if it exists. With ``location`` the table
+    keeps its files there (an external table whose location can later be switched).
     """
     spark = df.sparkSession
     name = qualified(spark, namespace, table)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if location:
+        writer = writer.option("path", location)
     writer.saveAsTable(name)
     return name
 
@@ -60,3 +64,17 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
 
 def drop_table(spark: SparkSession, namespace: str, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {qualified(spark, namespace, table)}")
+
+
+def table_location(spark: SparkSession, namespace: str, table: str) -> str:
+    """The folder a table keeps its files in."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, namespace, table)}")
+    found = rows.filter("col_name = 'Location'").select("data_type").collect()
+    return found[0][0]
+
+
+def set_table_location(spark: SparkSession, namespace: str, table: str, location: str) -> None:
+    """Point a table at another folder of files with the same schema."""
+    name = qualified(spark, namespace, table)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
