@@ -71,14 +71,20 @@ def listings_staging(raw: DataFrame) -> DataFrame:
     )
 
 
-def reviews_staging(raw: DataFrame) -> DataFrame:
-    """Raw reviews with warehouse column names; the load time is not carried."""
+def reviews_staging(raw: DataFrame, with_load_day: bool = False) -> DataFrame:
+    """Raw reviews with warehouse column names; the load time is not carried.
+
+    ``with_load_day`` adds ``load_day``, the calendar day the review landed on, for loads
+    that process reviews in arrival order.
+    """
+    extra = [F.to_date("loaded_at").alias("load_day")] if with_load_day else []
     return raw.select(
         "listing_id",
         F.col("date").alias("review_date"),
         "reviewer_name",
         F.col("comments").alias("review_text"),
         F.col("sentiment").alias("review_sentiment"),
+        *extra,
     )
 
 
@@ -144,11 +150,12 @@ def listings_with_hosts(listings: DataFrame, hosts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts and mart
 
-def review_facts(staged: DataFrame) -> DataFrame:
+def review_facts(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Reviews with text, each tagged with a deterministic ``review_id``.
 
     The id hashes listing, date, reviewer and text; sentiment does not affect it, and exact
-    repeats keep separate rows that share an id.
+    repeats keep separate rows that share an id. ``carry`` names extra staged columns to keep
+    at the end (such as a load day).
     """
     return staged.filter(F.col("review_text").isNotNull()).select(
         surrogate_key("listing_id", "review_date", "reviewer_name", "review_text").alias("review_id"),
@@ -157,6 +164,7 @@ def review_facts(staged: DataFrame) -> DataFrame:
         "reviewer_name",
         "review_text",
         "review_sentiment",
+        *carry,
     )
 
 
