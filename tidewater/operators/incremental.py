@@ -137,7 +137,8 @@ class IncrementalTable:
             self.rebuild(window)
         else:
             self.guard(window)
-            table_cols = self.read().columns
+            physical = read_catalog_table(self.spark, self.namespace, self.table)
+            table_cols = physical.columns
             conf = self.spark.conf
             previous = conf.get("spark.sql.sources.partitionOverwriteMode")
             conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -149,8 +150,7 @@ class IncrementalTable:
             days = [start + timedelta(days=i) for i in range((end - start).days)]
             empty = [d for d in days if d not in filled]
             if empty:
-                stored_schema = self.read().schema
-                data_fields = [f for f in stored_schema.fields if f.name != col]
+                data_fields = [f for f in physical.schema.fields if f.name != col]
                 self.spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView("__empty_day")
                 for d in empty:
                     self.spark.sql(
