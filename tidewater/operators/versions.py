@@ -60,6 +60,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
         self.log_path = f"{self.path}/log"
+        self._known: list[Commit] | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "VersionedTable":
@@ -68,18 +69,22 @@ class VersionedTable:
         spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             f"{table.log_path}/commit=-1"
         )
+        table._known = []
         return table
 
     # ------------------------------------------------------------ log
 
     def commits(self) -> list[Commit]:
-        """All versions, oldest first. The log holds one small row per version."""
-        rows = self._log().collect()
-        commits = [
-            Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, tuple(r.files), r.table_schema)
-            for r in rows
-        ]
-        return sorted(commits, key=lambda c: c.version)
+        """All versions, oldest first. The log holds one small row per version; it is read
+        once and then kept up to date by this object's own commits (one writer at a time)."""
+        if self._known is None:
+            rows = self._log().collect()
+            commits = [
+                Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, tuple(r.files), r.table_schema)
+                for r in rows
+            ]
+            self._known = sorted(commits, key=lambda c: c.version)
+        return list(self._known)
 
     def _log(self) -> DataFrame:
         columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
@@ -102,6 +107,7 @@ class VersionedTable:
         row = (version, operation, num_rows, now, base, files, schema.json())
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/commit={version}")
+        self._known = previous + [Commit(version, operation, num_rows, now, base, tuple(files), schema.json())]
         return version
 
     def _write_files(self, df: DataFrame) -> tuple[list[str], int]:
