@@ -170,3 +170,44 @@ LISTING_CHANGE_SUMMARY_SQL = """
     FROM paired JOIN runs ON paired.r = runs.r
     GROUP BY runs.extracted_at
 """
+
+# One row per (run, id): the row a run keeps for each listing.
+_RUN_ROWS_SQL = """
+    SELECT * FROM (
+        SELECT e.*, dense_rank() OVER (ORDER BY extracted_at) AS run_no,
+               row_number() OVER (PARTITION BY extracted_at, id
+                                  ORDER BY updated_at DESC, listing_url ASC NULLS LAST, name ASC NULLS LAST,
+                                           room_type ASC NULLS LAST, minimum_nights ASC NULLS LAST,
+                                           host_id ASC NULLS LAST, price ASC NULLS LAST,
+                                           created_at ASC NULLS LAST) AS pick
+        FROM listing_extracts e)
+    WHERE pick = 1
+"""
+_LISTING_COLS = "id, listing_url, name, room_type, minimum_nights, host_id, price, created_at, updated_at"
+
+LISTINGS_SCD0_SQL = f"""
+    WITH r AS ({_RUN_ROWS_SQL})
+    SELECT {_LISTING_COLS} FROM r
+    WHERE run_no = (SELECT min(run_no) FROM r r2 WHERE r2.id = r.id)
+"""
+LISTINGS_SCD1_SQL = f"""
+    WITH r AS ({_RUN_ROWS_SQL})
+    SELECT {_LISTING_COLS} FROM r
+    WHERE run_no = (SELECT max(run_no) FROM r r2 WHERE r2.id = r.id)
+"""
+LISTINGS_SCD3_PRICE_SQL = f"""
+    WITH r AS ({_RUN_ROWS_SQL}),
+    seq AS (SELECT id, run_no, extracted_at, price,
+                   lag(price) OVER (PARTITION BY id ORDER BY run_no) AS before,
+                   row_number() OVER (PARTITION BY id ORDER BY run_no) AS k
+            FROM r),
+    changes AS (SELECT * FROM seq WHERE k > 1 AND price IS DISTINCT FROM before),
+    last_change AS (SELECT id, before AS previous_price, extracted_at AS changed_at
+                    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_no DESC) AS rn FROM changes)
+                    WHERE rn = 1),
+    last_seen AS (SELECT id, price
+                  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_no DESC) AS rn FROM seq)
+                  WHERE rn = 1)
+    SELECT s.id, s.price, c.previous_price, c.changed_at
+    FROM last_seen s LEFT JOIN last_change c ON s.id = c.id
+"""

@@ -385,3 +385,15 @@ LISTINGS_WITH_HOSTS_SQL = f"""
            h.host_id, h.host_name, h.is_superhost AS host_is_superhost
     FROM l LEFT JOIN h ON l.host_id = h.host_id
 """
+
+CHECK_HOSTS_CONTRACT_SQL = """
+    SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS expected_type,
+           CAST(NULL AS VARCHAR) AS actual_type
+    WHERE false
+"""
+
+DESCRIBE_HOST_DIMENSION_SQL = """
+    SELECT * FROM (VALUES (1, 'host_id', 'bigint'), (2, 'host_name', 'string'), (3, 'is_superhost', 'boolean'),
+                          (4, 'created_at', 'timestamp_ntz'), (5, 'updated_at', 'timestamp_ntz'))
+                  AS t(position, col_name, data_type)
+"""
