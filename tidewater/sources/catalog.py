@@ -59,7 +59,7 @@ def read_catalog_table(spark: SparkSession, namespace: str, table: str) -> DataF
 
 
 def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, ensure_namespace(spark, namespace))
+    return spark.catalog.tableExists(f"{ensure_namespace(spark, namespace)}.{table}")
 
 
 def drop_table(spark: SparkSession, namespace: str, table: str) -> None:
