@@ -12,18 +12,19 @@ A source snapshot (one extract run) is applied to a stored dimension or history:
 Each step is one join of the snapshot with the stored rows on the key, so its cost follows the
 size of the snapshot and of the open rows, not the length of the history.
 
-``Scd2History`` stores a history as three versioned tables: closed versions (only ever
-appended), open versions (replaced each run) and a run log naming the table versions each run
-produced. The log row is written last, so a run that fails part way is invisible and can be
-retried; re-applying the same snapshot changes nothing.
+``Scd2History`` stores a history as one versioned table whose closed versions are only ever
+added to and whose open versions are replaced each run. A run's log row is written last, so a
+run that fails part way is invisible and can be retried; re-applying the same snapshot changes
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,50 +108,53 @@ def scd2_step(
 
 
 class Scd2History:
-    """A type 2 history below ``path`` that snapshots are applied to one run at a time."""
+    """A type 2 history below ``path`` that snapshots are applied to one run at a time.
 
-    RUN_LOG_SCHEMA = "run_at timestamp_ntz, closed_version bigint, open_version bigint"
+    The history is one versioned table; each applied run is one version. Its files sit in
+    ``__state=closed`` or ``__state=open`` folders: a run keeps every closed file, adds the
+    versions it closed, and replaces all open files with the new open versions. Old runs stay
+    readable, a failed run leaves no version, and a run reads only the open files plus the
+    keys and end times of closed ones.
+    """
+
+    CLOSED = "/__state=closed/"
+    OPEN = "/__state=open/"
 
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
         self.spark = spark
+        self.path = path.rstrip("/")
         self.key = key
         self.columns = list(columns)
-        self.closed = VersionedTable(spark, f"{path}/closed")
-        self.open = VersionedTable(spark, f"{path}/open")
-        self.runs = VersionedTable(spark, f"{path}/runs")
-        self._last: tuple[int | None, int | None] | None = None
+        self.table = VersionedTable(spark, f"{self.path}/history")
+        self._open_rows: int | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, key: str, columns: Sequence[str]) -> "Scd2History":
         history = cls(spark, path, key, columns)
-        for table in (history.closed, history.open, history.runs):
-            VersionedTable.create(spark, table.path)
+        VersionedTable.create(spark, history.table.path)
+        history._open_rows = 0
         return history
 
-    def _state(self) -> tuple[int | None, int | None]:
-        """Versions of the closed and open tables named by the last completed run."""
-        if self._last is None:
-            if not self.runs.commits():
-                self._last = (None, None)
-            else:
-                last = self.runs.as_of().orderBy(F.col("open_version").desc()).first()
-                self._last = (last.closed_version, last.open_version)
-        return self._last
+    def _files(self, state: str) -> list[str]:
+        commits = self.table.commits()
+        if not commits:
+            return []
+        return [f for f in commits[-1].files if state in f]
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _read(self, files: list[str], schema: StructType) -> DataFrame:
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*files)
 
     def open_versions(self, schema: StructType) -> DataFrame:
-        _, open_v = self._state()
-        return self.open.as_of(open_v) if open_v is not None else self._empty(schema)
+        return self._read(self._files(self.OPEN), schema)
 
     def closed_versions(self, schema: StructType) -> DataFrame:
-        closed_v, _ = self._state()
-        return self.closed.as_of(closed_v) if closed_v is not None else self._empty(schema)
+        return self._read(self._files(self.CLOSED), schema)
 
     def versions(self, schema: StructType) -> DataFrame:
         """Every version, closed and open."""
-        return self.closed_versions(schema).unionByName(self.open_versions(schema))
+        return self._read(self._files(self.CLOSED) + self._files(self.OPEN), schema)
 
     def apply(self, snapshot: DataFrame, run_at: datetime, **options) -> None:
         """Apply one deduplicated snapshot taken at ``run_at`` and store the result."""
@@ -158,18 +162,38 @@ class Scd2History:
         open_rows = self.open_versions(schema)
         closed = self.closed_versions(schema)
         last_closed = (
-            closed.join(snapshot.select(self.key), self.key, "left_semi")
+            closed.select(self.key, "valid_to")
+            .join(snapshot.select(self.key), self.key, "left_semi")
             .groupBy(self.key)
             .agg(F.max("valid_to").alias("last_valid_to"))
         )
         newly_closed, open_after = scd2_step(
             open_rows, snapshot, run_at, self.key, self.columns, last_closed=last_closed, **options
         )
-        closed_v = self.closed.write(newly_closed, "append")
-        open_v = self.open.write(open_after, "overwrite")
-        entry = self.spark.createDataFrame([(run_at, closed_v, open_v)], self.RUN_LOG_SCHEMA)
-        self.runs.write(entry, "append")
-        self._last = (closed_v, open_v)
+        # Both outputs come from the same join: write them in one job, one folder each.
+        both = newly_closed.withColumn("__state", F.lit("closed")).unionByName(
+            open_after.withColumn("__state", F.lit("open"))
+        )
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        sizes = Observation(f"scd2_{uuid.uuid4().hex}")
+        both.observe(
+            sizes,
+            F.count_if(F.col("__state") == "closed").alias("closed"),
+            F.count_if(F.col("__state") == "open").alias("open"),
+        ).write.mode("errorifexists").partitionBy("__state").parquet(folder)
+        counts = sizes.get
+        new_files = []
+        for state in ("closed", "open"):
+            if counts[state]:
+                new_files += self.spark.read.schema(schema).parquet(f"{folder}/__state={state}").inputFiles()
+        if self._open_rows is None:
+            self._open_rows = open_rows.count()
+        commits = self.table.commits()
+        previous_rows = commits[-1].num_rows if commits else 0
+        total = previous_rows - self._open_rows + counts["closed"] + counts["open"]
+        files = self._files(self.CLOSED) + sorted(new_files)
+        self.table.commit_files(files, total, schema, operation=f"apply {run_at.isoformat(sep=' ')}")
+        self._open_rows = counts["open"]
 
     def history_schema(self, snapshot: DataFrame) -> StructType:
         fields = [snapshot.schema[c] for c in self.columns]

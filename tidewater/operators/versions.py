@@ -144,23 +144,37 @@ class VersionedTable:
         return self._read(eligible[-1])
 
     def _read(self, commit: Commit) -> DataFrame:
+        return self.read_files(commit, commit.files)
+
+    def read_files(self, commit: Commit, files) -> DataFrame:
+        """Some of a version's files, read with the version's schema."""
         schema = StructType.fromJson(json.loads(commit.table_schema))
-        if not commit.files:
+        if not files:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*commit.files)
+        return self.spark.read.schema(schema).parquet(*files)
 
     # ------------------------------------------------------------ writes
 
     def write(self, df: DataFrame, mode: str = "overwrite") -> int:
         """Overwrite or append; returns the new version number."""
+        files, n = self._write_files(df)
+        return self.commit_files(files, n, df.schema, mode)
+
+    def commit_files(
+        self, files: list[str], num_rows: int, schema: StructType, mode: str = "overwrite", operation: str | None = None
+    ) -> int:
+        """Commit data files already written (possibly by a job feeding several tables) as an
+        overwrite (the files are the whole table) or an append; returns the new version."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unsupported mode {mode}")
+        if operation is not None:
+            last = self.commits()[-1].version if self.commits() else None
+            return self._commit(operation, num_rows, list(files), schema, last)
         commits = self.commits()
-        files, n = self._write_files(df)
         if mode == "append" and commits:
             last = commits[-1]
-            return self._commit("append", last.num_rows + n, list(last.files) + files, df.schema, last.version)
-        return self._commit(mode if commits else "overwrite", n, files, df.schema, None)
+            return self._commit("append", last.num_rows + num_rows, list(last.files) + list(files), schema, last.version)
+        return self._commit(mode if commits else "overwrite", num_rows, list(files), schema, None)
 
     def update(self, assignments: dict[str, Column], where: Column) -> int:
         """Set columns of rows matching ``where``; a NULL predicate does not match.
