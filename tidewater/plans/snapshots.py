@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step
 from tidewater.operators.versions import VersionedTable
 from tidewater.sources.storage import fresh_path
@@ -142,7 +143,7 @@ def listing_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = extracts.select("extracted_at").distinct()
     # One row per extract run: a handful of rows, so an unpartitioned window is cheap here.
     numbered = runs.withColumn("run_no", F.row_number().over(Window.orderBy("extracted_at")))
-    present = extracts.select("extracted_at", "id").distinct().join(F.broadcast(numbered), "extracted_at")
+    present = extracts.select("extracted_at", "id").distinct().join(broadcast_if_small(numbered), "extracted_at")
     this = present.select(F.col("run_no").alias("r"), F.col("id").alias("this_id"))
     before = present.select((F.col("run_no") + 1).alias("r"), F.col("id").alias("prev_id"))
     paired = this.join(before, (this["r"] == before["r"]) & (this["this_id"] == before["prev_id"]), "full").select(
