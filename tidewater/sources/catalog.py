@@ -8,7 +8,8 @@ storage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,31 @@ def set_table_location(spark: SparkSession, namespace: str, table: str, location
     name = qualified(spark, namespace, table)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
+
+
+def materialize(df: DataFrame, namespace: str, name: str, kind: str = "table") -> DataFrame:
+    """Make a model available under ``name`` the way its kind asks.
+
+    ``ephemeral`` returns the lazy DataFrame for consumers to inline; ``view`` registers a view
+    that is recomputed on every read; ``table`` stores the rows (replacing earlier ones) and
+    returns them as read back.
+    """
+    if kind == "ephemeral":
+        return df
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        save_table(df, namespace, name)
+        return read_catalog_table(df.sparkSession, namespace, name)
+    raise ValueError(f"unknown materialisation {kind}")
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory (spilling to disk) for repeated use inside the block, then release it."""
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
