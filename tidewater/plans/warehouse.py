@@ -305,8 +305,15 @@ def full_moon_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_hosts_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Differences between the built host dimension and its declared contract."""
-    return check_contract(spark, built_hosts_dimension(spark, data_dir), HOSTS_DIMENSION_CONTRACT)
+    """Differences between the built host dimension and its declared contract.
+
+    The dimension is stored only when there are none; any difference blocks the write.
+    """
+    dim = built_hosts_dimension(spark, data_dir)
+    differences = check_contract(spark, dim, HOSTS_DIMENSION_CONTRACT)
+    if differences.limit(1).count() == 0:
+        write_hosts_dimension(dim)
+    return differences
 
 
 def describe_host_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
