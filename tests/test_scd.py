@@ -113,3 +113,16 @@ def test_as_of_and_current_are_views_of_the_history(spark, small_dir):
     assert got.count() == expected.count() == got.select("id").distinct().count()
     current = snapshots.listings_snapshot_current(spark, small_dir)
     assert current.count() == current.select("id").distinct().count()
+
+
+def test_compacting_closed_versions_keeps_the_history(spark, small_dir):
+    extracts = spark.read.parquet(os.path.join(small_dir, "listing_extracts.parquet"))
+    history = Scd2History.create(spark, fresh_path(spark, "compact"), "id", snapshots.LISTING_COLUMNS)
+    for run_at in snapshots.extract_runs(extracts):
+        history.apply(snapshots.run_snapshot(extracts, run_at), run_at)
+    schema = history.history_schema(extracts.select(*snapshots.LISTING_COLUMNS))
+    before = sorted(map(tuple, history.versions(schema).collect()), key=str)
+    closed_files = len(history._files(history.CLOSED))
+    history.compact_closed(schema)
+    assert len(history._files(history.CLOSED)) <= min(1, closed_files)
+    assert sorted(map(tuple, history.versions(schema).collect()), key=str) == before

@@ -47,3 +47,14 @@ def test_gem_history_query(spark, small_dir):
     r = gems.avg_price_by_clarity(spark, small_dir).count()
     assert [(h.version, h.operation, h.num_rows) for h in hist] == [
         (3, "restore", 2 * r), (2, "update", 2 * r), (1, "append", 2 * r), (0, "overwrite", r)]
+
+
+def test_compaction_is_a_new_version_with_the_same_rows(spark):
+    table = VersionedTable.create(spark, fresh_path(spark, "compact_versions"))
+    for i in range(3):
+        table.write(spark.range(i * 10, i * 10 + 10).repartition(4), "append")
+    assert len(table.commit_at().files) > 1
+    v = table.compact()
+    assert len(table.commit_at(v).files) == 1
+    assert sorted(r.id for r in table.as_of(v).collect()) == sorted(r.id for r in table.as_of(v - 1).collect())
+    assert table.history().first().operation == "compact"

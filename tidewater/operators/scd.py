@@ -195,6 +195,21 @@ class Scd2History:
         self.table.commit_files(files, total, schema, operation=f"apply {run_at.isoformat(sep=' ')}")
         self._open_rows = counts["open"]
 
+    def compact_closed(self, schema: StructType, target_files: int = 1) -> int:
+        """Rewrite the closed versions, which gain files every run, into ``target_files`` files.
+
+        Open files are kept as they are. The history's rows do not change; the result is a new
+        version of the history table.
+        """
+        closed = self.closed_versions(schema)
+        folder = f"{self.path}/data/{uuid.uuid4().hex}/__state=closed"
+        closed.coalesce(max(1, target_files)).write.mode("errorifexists").parquet(folder)
+        files = self.spark.read.schema(schema).parquet(folder).inputFiles() if self._files(self.CLOSED) else []
+        last = self.table.commit_at()
+        return self.table.commit_files(
+            sorted(files) + self._files(self.OPEN), last.num_rows, schema, operation="compact closed"
+        )
+
     def history_schema(self, snapshot: DataFrame) -> StructType:
         fields = [snapshot.schema[c] for c in self.columns]
         return StructType(fields).add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")

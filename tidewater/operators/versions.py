@@ -203,6 +203,17 @@ class VersionedTable:
             new_files, _ = self._write_files(updated)
         return self._commit("update", last.num_rows, keep + new_files, current.schema, last.version)
 
+    def compact(self, target_files: int = 1) -> int:
+        """Rewrite the current version's files into ``target_files`` files as a new version.
+
+        The rows do not change; earlier versions keep their own files. ``coalesce`` merges read
+        splits without a shuffle.
+        """
+        last = self.commit_at()
+        current = self._read(last)
+        files, n = self._write_files(current.coalesce(max(1, target_files)))
+        return self._commit("compact", n, files, current.schema, last.version)
+
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; later versions stay readable."""
         target = self.commit_at(version)

@@ -52,10 +52,16 @@ def save_table(
     return name
 
 
-def read_catalog_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """Read a table by name, after refreshing cached file listings that a rewrite made stale."""
+def read_catalog_table(spark: SparkSession, namespace: str, table: str, refresh: bool = False) -> DataFrame:
+    """Read a table by name.
+
+    Spark refreshes its cached file listing after its own writes. ``refresh`` drops the cache
+    for files changed behind Spark's back (another process, a location switch); on a table with
+    thousands of partitions that costs a full re-listing, so it is off by default.
+    """
     name = qualified(spark, namespace, table)
-    spark.catalog.refreshTable(name)
+    if refresh:
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
