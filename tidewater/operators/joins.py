@@ -17,3 +17,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def outer_join_in_parts(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+    """A left, right or full outer equi-join built from parts that stay balanced under skew.
+
+    Adaptive execution can split a hot key of an inner join on either side, but not a hot key
+    on the side an outer join must keep whole. So the join is the inner join plus, for each
+    kept side, its rows whose key has no partner, found with an anti join against the other
+    side's *distinct* keys (a hot key collapses to one row there). The other side's columns are
+    NULL on those rows. NULL keys match nothing, as in any equi-join.
+    """
+    if how not in ("left", "right", "full"):
+        raise ValueError(f"unsupported outer join {how}")
+    inner = left.join(right, left[left_key] == right[right_key], "inner")
+    parts = [inner]
+    if how in ("left", "full"):
+        keys = right.select(F.col(right_key).alias("__key")).distinct()
+        lonely = left.join(keys, left[left_key] == keys["__key"], "left_anti")
+        parts.append(lonely.select(*lonely.columns, *[F.lit(None).cast(t).alias(c) for c, t in right.dtypes]))
+    if how in ("right", "full"):
+        keys = left.select(F.col(left_key).alias("__key")).distinct()
+        lonely = right.join(keys, right[right_key] == keys["__key"], "left_anti")
+        parts.append(lonely.select(*[F.lit(None).cast(t).alias(c) for c, t in left.dtypes], *lonely.columns))
+    out = parts[0].select(*left.columns, *right.columns)
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

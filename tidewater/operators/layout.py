@@ -131,16 +131,18 @@ def zorder_rewrite(df: DataFrame, location: str, cols: Sequence[str], num_files:
     """Write ``df`` to ``location`` clustered on ``cols`` and record each file's value ranges.
 
     Rows are range-partitioned on their Z-order value into ``num_files`` tasks and sorted
-    within each, so every file covers a narrow range of every clustering column. The ranges
-    are stored beside the data (``<location>_file_ranges``) so a reader can skip files.
-    Returns the rows read back from the new location.
+    within each, so every file covers a narrow range of every clustering column. A hash of the
+    whole row breaks ties, so even a Z value shared by a large share of the rows is spread over
+    several files. The ranges are stored beside the data (``<location>_file_ranges``) so a
+    reader can skip files. Returns the rows read back from the new location.
     """
     spark = df.sparkSession
     clustered = (
         df.withColumn("__z", zorder_key(df, cols))
-        .repartitionByRange(num_files, "__z")
+        .withColumn("__tie", F.xxhash64(*df.columns))
+        .repartitionByRange(num_files, "__z", "__tie")
         .sortWithinPartitions("__z")
-        .drop("__z")
+        .drop("__z", "__tie")
     )
     clustered.write.mode("errorifexists").parquet(location)
     written = spark.read.schema(df.schema).parquet(location)

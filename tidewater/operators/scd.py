@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,10 +36,20 @@ VALIDITY = ("valid_from", "valid_to")
 
 def latest_per_key(snapshot: DataFrame, key: str, updated_at: str, tie_columns: Sequence[str]) -> DataFrame:
     """One row per key: the latest ``updated_at``, ties broken by ``tie_columns`` ascending with
-    NULL last. The window is partitioned by key, so it never gathers more than one key's rows."""
-    order = [F.col(updated_at).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_columns]
-    ranked = snapshot.withColumn("__rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    return ranked.filter(F.col("__rank") == 1).drop("__rank")
+    NULL last.
+
+    The pick is a ``min_by`` aggregate over a sort key, so it combines partially inside each
+    task: a key repeated millions of times never gathers in one place.
+    """
+    # Struct fields compare left to right; (is NULL, value) puts NULL last in ascending order.
+    rank = F.struct(
+        F.col(updated_at).isNull(),
+        (-F.unix_micros(F.col(updated_at).cast("timestamp"))),
+        *[F.struct(F.col(c).isNull(), F.col(c)) for c in tie_columns],
+    )
+    columns = [c for c in snapshot.columns if c != key]
+    picked = snapshot.groupBy(key).agg(F.min_by(F.struct(*columns), rank).alias("__row"))
+    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in columns]).select(*snapshot.columns)
 
 
 # ---------------------------------------------------------------- type 2

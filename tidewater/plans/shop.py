@@ -2,8 +2,10 @@
 
 Customers are the small side and one customer may hold a large share of all transactions.
 Aggregating questions sum transactions per customer before joining, so the hot customer is one
-row when it meets the customer list. Row-level joins leave the strategy to Spark: adaptive
-execution broadcasts a small customer list and splits skewed partitions of a sort-merge join.
+row when it meets the customer list. Row-level joins are built so that a hot customer never
+lands in one task: inner joins let adaptive execution split skewed partitions, outer joins are
+an inner join plus anti joins against distinct keys, and semi and anti joins only look at
+distinct keys.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import outer_join_in_parts
 from tidewater.sources.tables import read_table
 
 JOINED_COLUMNS = (
@@ -46,9 +49,12 @@ def join_customers(customers: DataFrame, transactions: DataFrame, how: str) -> D
         F.col("TransactionTime").alias("transaction_time"),
     )
     if how in ("left_semi", "semi", "left_anti", "anti"):
-        keys = t.select("txn_customer_id")
+        # Only whether a key occurs matters: distinct keys collapse a hot customer to one row.
+        keys = t.select("txn_customer_id").distinct()
         matched = customers.join(keys, customers["CustomerID"] == keys["txn_customer_id"], how)
         return matched.select(*customers.columns)
+    if how in ("left", "right", "full"):
+        return outer_join_in_parts(c, t, "customer_id", "txn_customer_id", how).select(*JOINED_COLUMNS)
     return c.join(t, c["customer_id"] == t["txn_customer_id"], how).select(*JOINED_COLUMNS)
 
 
