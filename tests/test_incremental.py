@@ -66,3 +66,15 @@ def test_backfill_replaces_days_and_empties_missing_ones(spark):
         window = table.replace_days(again, "day", D(2024, 6, 1), D(2024, 6, 8))
         assert sorted(r.k for r in window.collect()) == [5, 6]
         assert sorted(r.k for r in table.read().collect()) == [4, 5, 6]
+
+
+def test_high_water_mark_follows_the_writes(spark):
+    table = IncrementalTable(spark, "dev", "mark_case", watermark="day")
+    table.rebuild(_rows(spark, [(0, None, None)]))
+    assert table.stored_max("day") is None and table.stored_rows() == 1
+    table.append(_rows(spark, [(1, D(2024, 1, 3), None), (2, D(2024, 1, 1), None)]))
+    assert table.stored_max("day") == D(2024, 1, 3) and table.stored_rows() == 3
+    table.append(_rows(spark, [(3, D(2024, 1, 2), None)]))
+    assert table.stored_max("day") == D(2024, 1, 3) == table.read().agg(F.max("day")).collect()[0][0]
+    appended = table.append_newer(_rows(spark, [(4, D(2024, 1, 3), None), (5, D(2024, 1, 4), None)]), "day")
+    assert [r.k for r in appended.collect()] == [5] and table.stored_max("day") == D(2024, 1, 4)

@@ -7,10 +7,11 @@ whose columns or types drifted is refused instead of silently widening or corrup
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,14 +26,28 @@ class SchemaChangeError(ValueError):
 
 
 class IncrementalTable:
-    """A table in ``namespace`` that grows by guarded appends."""
+    """A table in ``namespace`` that grows by guarded appends.
 
-    def __init__(self, spark: SparkSession, namespace: str, table: str, partition_by: Sequence[str] = ()):
+    With a ``watermark`` column the table also keeps its high-water mark (the largest value of
+    that column and the row count) in a one-row side table, updated from metrics observed while
+    each write runs. Incremental loads read the mark instead of scanning the whole table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        table: str,
+        partition_by: Sequence[str] = (),
+        watermark: str | None = None,
+    ):
         self.spark = spark
         self.namespace = namespace
         self.table = table
         self.partition_by = tuple(partition_by)
+        self.watermark = watermark
         self.columns_table = f"{table}__columns"
+        self.mark_table = f"{table}__high_water"
 
     @property
     def name(self) -> str:
@@ -66,14 +81,43 @@ class IncrementalTable:
         save_table(record, self.namespace, self.columns_table)
 
     def stored_max(self, col: str):
-        """Largest stored value of ``col`` (NULL for an empty table), read before a load."""
+        """Largest stored value of ``col`` (NULL for an empty table), read before a load.
+
+        The watermark column is answered from the recorded mark; any other column is scanned.
+        """
+        if col == self.watermark and table_exists(self.spark, self.namespace, self.mark_table):
+            return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["value"]
         return self.read().agg(F.max(col)).collect()[0][0]
 
+    def stored_rows(self) -> int:
+        """Rows in the table: from the recorded mark when there is one."""
+        if self.watermark and table_exists(self.spark, self.namespace, self.mark_table):
+            return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["rows"]
+        return self.read().count()
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        """Write ``df`` and, for a watermarked table, update the mark from the write's metrics."""
+        if not self.watermark:
+            save_table(self._balanced(df), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+            return
+        metrics = Observation(f"mark_{uuid.uuid4().hex}")
+        observed = df.observe(metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows"))
+        save_table(self._balanced(observed), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+        got = metrics.get
+        value, rows = got["value"], got["rows"]
+        if mode == "append" and table_exists(self.spark, self.namespace, self.mark_table):
+            old = read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]
+            value = old["value"] if value is None else value if old["value"] is None else max(value, old["value"])
+            rows += old["rows"]
+        dtype = dict(df.dtypes)[self.watermark]
+        mark = self.spark.createDataFrame([(value, rows)], f"value {dtype}, rows bigint")
+        save_table(mark, self.namespace, self.mark_table)
+
     # ------------------------------------------------------------ loads
 
     def rebuild(self, df: DataFrame) -> DataFrame:
         """Replace the table with ``df`` and record its schema: a first build or a full refresh."""
-        save_table(self._balanced(df), self.namespace, self.table, partition_by=self.partition_by)
+        self._write(df, "overwrite")
         self._record_schema(df.schema)
         return self.read()
 
@@ -91,7 +135,7 @@ class IncrementalTable:
     def append(self, batch: DataFrame) -> DataFrame:
         """Append a guarded batch, keeping repeats. Returns the batch."""
         self.guard(batch)
-        save_table(self._balanced(batch), self.namespace, self.table, mode="append", partition_by=self.partition_by)
+        self._write(batch, "append")
         return batch
 
     def append_newer(self, batch: DataFrame, col: str) -> DataFrame:
@@ -103,7 +147,7 @@ class IncrementalTable:
         if not self.exists():
             self.rebuild(batch)
             return batch
-        if self.read().limit(1).count() == 0:
+        if self.stored_rows() == 0:
             return self.append(batch)
         high = self.stored_max(col)
         newer = batch.filter(F.col(col) > F.lit(high)) if high is not None else batch.limit(0)

@@ -27,7 +27,8 @@ BACKFILL_END = date(2024, 6, 8)
 
 
 def fact_table(spark: SparkSession) -> IncrementalTable:
-    return IncrementalTable(spark, "dev", FACT_TABLE)
+    """The incremental fact table, with its newest review date kept as a high-water mark."""
+    return IncrementalTable(spark, "dev", FACT_TABLE, watermark="review_date")
 
 
 def daily_fact_table(spark: SparkSession) -> IncrementalTable:
@@ -65,7 +66,7 @@ def review_facts_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "reviews")
     facts = review_facts(reviews_staging(raw, with_load_day=True), carry=("load_day",))
     loaded = replay_high_water(facts, "load_day", "review_date").drop("load_day")
-    table = IncrementalTable(spark, "dev", "fct_reviews_high_water")
+    table = IncrementalTable(spark, "dev", "fct_reviews_high_water", watermark="review_date")
     table.rebuild(loaded.limit(0))
     table.append(loaded)
     return table.read()
