@@ -34,7 +34,9 @@ from tidewater.operators.versions import VersionedTable
 VALIDITY = ("valid_from", "valid_to")
 
 
-def latest_per_key(snapshot: DataFrame, key: str, updated_at: str, tie_columns: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    snapshot: DataFrame, key: str | Sequence[str], updated_at: str, tie_columns: Sequence[str]
+) -> DataFrame:
     """One row per key: the latest ``updated_at``, ties broken by ``tie_columns`` ascending with
     NULL last.
 
@@ -47,9 +49,10 @@ def latest_per_key(snapshot: DataFrame, key: str, updated_at: str, tie_columns:
         (-F.unix_micros(F.col(updated_at).cast("timestamp"))),
         *[F.struct(F.col(c).isNull(), F.col(c)) for c in tie_columns],
     )
-    columns = [c for c in snapshot.columns if c != key]
-    picked = snapshot.groupBy(key).agg(F.min_by(F.struct(*columns), rank).alias("__row"))
-    return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in columns]).select(*snapshot.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in snapshot.columns if c not in keys]
+    picked = snapshot.groupBy(*keys).agg(F.min_by(F.struct(*columns), rank).alias("__row"))
+    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns]).select(*snapshot.columns)
 
 
 # ---------------------------------------------------------------- type 2

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import changed, parse_money
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step
 from tidewater.operators.versions import VersionedTable
@@ -159,6 +160,37 @@ def listing_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract run after the first: listings kept from the previous run, how many of them
+    show another price text (NULL equal only to NULL), and how many parsed prices went up or
+    down.
+
+    Every run is reduced to one row per listing in a single aggregate (the same pick as the
+    history uses), then each run is paired with the one before on (run number, id).
+    """
+    extracts = _extracts(spark, data_dir)
+    ties = [c for c in LISTING_COLUMNS if c not in ("id", "updated_at")]
+    rows = latest_per_key(extracts.select("extracted_at", *LISTING_COLUMNS), ["extracted_at", "id"], "updated_at", ties)
+    runs = extracts.select("extracted_at").distinct()
+    # One row per extract run: a handful of rows, so an unpartitioned window is cheap here.
+    numbered = broadcast_if_small(runs.withColumn("run_no", F.row_number().over(Window.orderBy("extracted_at"))))
+    present = rows.select("extracted_at", "id", "price").join(numbered, "extracted_at")
+    this = present.select(F.col("run_no").alias("r"), "id", F.col("price").alias("now"))
+    before = present.select((F.col("run_no") + 1).alias("r"), "id", F.col("price").alias("was"))
+    pairs = this.join(before, ["r", "id"])
+    now, was = parse_money("now"), parse_money("was")
+    counts = pairs.groupBy("r").agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(changed(F.col("now"), F.col("was"))).alias("price_changed"),
+        F.count_if(now > was).alias("price_up"),
+        F.count_if(now < was).alias("price_down"),
+    )
+    return numbered.filter(F.col("run_no") > 1).join(counts, numbered["run_no"] == counts["r"], "left").select(
+        "extracted_at",
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("kept", "price_changed", "price_up", "price_down")],
+    )
+
+
 LISTING_CHANGE_SUMMARY_SQL = """
     WITH runs AS (SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS r
                   FROM (SELECT DISTINCT extracted_at FROM listing_extracts)),
@@ -212,3 +244,20 @@ LISTINGS_SCD3_PRICE_SQL = f"""
     SELECT s.id, s.price, c.previous_price, c.changed_at
     FROM last_seen s LEFT JOIN last_change c ON s.id = c.id
 """
+
+_MONEY = "CASE WHEN regexp_full_match(trim(replace({c}, '$', '')), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') " \
+    "THEN TRY_CAST(trim(replace({c}, '$', '')) AS DECIMAL(10,2)) END"
+
+LISTING_PRICE_CHANGES_SQL = f"""
+    WITH r AS ({_RUN_ROWS_SQL}),
+    pairs AS (SELECT a.run_no, a.price AS now, b.price AS was
+              FROM r a JOIN r b ON a.id = b.id AND a.run_no = b.run_no + 1),
+    runs AS (SELECT DISTINCT extracted_at, run_no FROM r)
+    SELECT runs.extracted_at, count(p.run_no) AS kept,
+           count(*) FILTER (WHERE p.run_no IS NOT NULL AND p.now IS DISTINCT FROM p.was) AS price_changed,
+           count(*) FILTER (WHERE {_MONEY.format(c="p.now")} > {_MONEY.format(c="p.was")}) AS price_up,
+           count(*) FILTER (WHERE {_MONEY.format(c="p.now")} < {_MONEY.format(c="p.was")}) AS price_down
+    FROM runs LEFT JOIN pairs p ON runs.run_no = p.run_no
+    WHERE runs.run_no > 1
+    GROUP BY runs.extracted_at
+"""

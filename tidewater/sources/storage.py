@@ -21,10 +21,15 @@ def shared_root(spark: SparkSession) -> str:
     fresh folder; a cluster session raises, because a folder on the driver's disk would not be
     visible to executors.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        # A remote session has no context here; its configuration names the folder.
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder on shared storage")
+        return configured.rstrip("/")
     root = sc.getCheckpointDir()
     if root is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
         elif sc.master.startswith("local"):
@@ -38,6 +43,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """How many tasks the session runs at once by default."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def lake_path(spark: SparkSession, *parts: str) -> str:
     """A stable path below the shared root, e.g. ``lake_path(spark, "exports", "listings")``."""
     return "/".join([shared_root(spark), "lake", *parts])
