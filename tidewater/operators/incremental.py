@@ -171,8 +171,8 @@ class IncrementalTable:
 
         Days that receive rows are overwritten in one dynamic-overwrite job; days of the window
         without rows are emptied with a static partition overwrite. Other days are untouched,
-        so running the same window again gives the same table. Returns the window's rows as
-        stored.
+        so running the same window again gives the same table; a table that does not exist yet
+        is created with the window's days only. Returns the window's rows as stored.
         """
         if self.partition_by != (col,):
             raise ValueError(f"{self.name} is not partitioned by {col}")

@@ -90,10 +90,7 @@ def review_facts_daily_backfill(
 ) -> DataFrame:
     """Rebuild the day partitions ``[start, end)`` of the daily fact table; reruns are safe."""
     table = daily_fact_table(spark)
-    facts = built_review_facts(spark, data_dir)
-    if not table.exists():
-        table.rebuild(facts)
-    return table.replace_days(facts, "review_date", start, end)
+    return table.replace_days(built_review_facts(spark, data_dir), "review_date", start, end)
 
 
 def daily_review_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
