@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import date_literal
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quality import schema_changes, schema_differences
 from tidewater.sources.catalog import qualified, read_catalog_table, save_table, table_exists
 
@@ -217,7 +216,8 @@ def replay_high_water(rows: DataFrame, batch_col: str, order_col: str) -> DataFr
     The stored maximum before a batch is the largest ``order_col`` of all earlier batches
     (a row either was loaded or was not above the maximum already), so one job computes what
     thousands of small loads would: a per-batch summary (one row per batch), a running maximum
-    over it, and a join back. If the first batch held only NULL values, nothing later loads.
+    over it, and a join back (a broadcast join once adaptive execution has measured the
+    summary). If the first batch held only NULL values, nothing later loads.
     """
     per_batch = rows.groupBy(batch_col).agg(F.max(order_col).alias("__batch_max"))
     # One row per batch (a load day): small however large the batches are.
@@ -231,7 +231,8 @@ def replay_high_water(rows: DataFrame, batch_col: str, order_col: str) -> DataFr
         .isNotNull()
         .alias("__first_has_max"),
     )
-    marks = broadcast_if_small(marks)
+    # No explicit broadcast: checking the size here would compute the batch summary twice.
+    # Adaptive execution measures the summary when it is built and broadcasts it if small.
     joined = rows.join(marks, rows[batch_col] == marks["__batch"])
     loaded = joined.filter(
         F.col("__first") | (F.col("__first_has_max") & (F.col(order_col) > F.col("__stored_max")))

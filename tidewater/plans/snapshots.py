@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import changed, parse_money
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step
 from tidewater.operators.versions import VersionedTable
 from tidewater.sources.storage import fresh_path
@@ -144,7 +143,8 @@ def listing_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = extracts.select("extracted_at").distinct()
     # One row per extract run: a handful of rows, so an unpartitioned window is cheap here.
     numbered = runs.withColumn("run_no", F.row_number().over(Window.orderBy("extracted_at")))
-    present = extracts.select("extracted_at", "id").distinct().join(broadcast_if_small(numbered), "extracted_at")
+    # The run list is measured by adaptive execution when built and broadcast if small.
+    present = extracts.select("extracted_at", "id").distinct().join(numbered, "extracted_at")
     this = present.select(F.col("run_no").alias("r"), F.col("id").alias("this_id"))
     before = present.select((F.col("run_no") + 1).alias("r"), F.col("id").alias("prev_id"))
     paired = this.join(before, (this["r"] == before["r"]) & (this["this_id"] == before["prev_id"]), "full").select(
@@ -173,7 +173,7 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = latest_per_key(extracts.select("extracted_at", *LISTING_COLUMNS), ["extracted_at", "id"], "updated_at", ties)
     runs = extracts.select("extracted_at").distinct()
     # One row per extract run: a handful of rows, so an unpartitioned window is cheap here.
-    numbered = broadcast_if_small(runs.withColumn("run_no", F.row_number().over(Window.orderBy("extracted_at"))))
+    numbered = runs.withColumn("run_no", F.row_number().over(Window.orderBy("extracted_at")))
     present = rows.select("extracted_at", "id", "price").join(numbered, "extracted_at")
     this = present.select(F.col("run_no").alias("r"), "id", F.col("price").alias("now"))
     before = present.select((F.col("run_no") + 1).alias("r"), "id", F.col("price").alias("was"))
