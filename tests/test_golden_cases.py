@@ -132,3 +132,13 @@ def test_expected_rows_difference(spark):
     expected = spark.createDataFrame([(1, "a"), (3, "c")], "k int, v string")
     got = sorted((r.k, r.side) for r in check_expected_rows(actual, expected).collect())
     assert got == [(1, "unexpected"), (2, "unexpected"), (3, "missing")]
+
+
+def test_clarity_question_same_in_dataframes_and_sql(spark, odd_dir):
+    from tidewater.plans.gems import AVG_PRICE_BY_CLARITY_SPARK_SQL
+
+    gems = spark.read.parquet(f"{odd_dir}/gems.parquet")
+    gems.createOrReplaceTempView("gems")
+    via_sql = [tuple(r) for r in spark.sql(AVG_PRICE_BY_CLARITY_SPARK_SQL).collect()]
+    via_frames = [tuple(r) for r in average_price_by_clarity(gems).collect()]
+    assert via_sql == via_frames and len(via_frames) > 0

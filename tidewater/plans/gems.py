@@ -76,6 +76,17 @@ def gems_restore_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.as_of()
 
 
+# The same question in Spark SQL over the gems table registered as ``gems``.
+AVG_PRICE_BY_CLARITY_SPARK_SQL = """
+    SELECT clarity, avg(try_cast(trim(price) AS double)) AS avg_price
+    FROM gems
+    WHERE cut = 'Ideal'
+      AND trim(price) RLIKE '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'
+      AND try_cast(trim(price) AS double) > 1000
+    GROUP BY clarity
+    ORDER BY avg_price DESC
+"""
+
 AVG_PRICE_BY_CLARITY_SQL = """
     SELECT clarity, avg(TRY_CAST(trim(price) AS DOUBLE)) AS avg_price
     FROM gems
