@@ -42,6 +42,8 @@ def test_zorder_keeps_rows_and_narrows_ranges(spark, odd_dir):
     first_tenth = trips.orderBy("pickup_at").limit(max(1, trips.count() // 10)).agg(F.min("pickup_at"), F.max("pickup_at")).collect()[0]
     hit = files_overlapping(ranges, "pickup_at", first_tenth[0], first_tenth[1]).count()
     assert hit < 8
+    # A payment type is a narrow range too, although the column has only a few values.
+    assert files_overlapping(ranges, "Payment_Type", "Credit", "Credit").count() < 8
 
 
 def test_compaction_keeps_rows_with_fewer_files(spark, odd_dir):

@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scd import Scd2History
@@ -85,9 +86,10 @@ def test_history_laws_and_rerun(spark, odd_dir):
     history = snapshots.listings_snapshot_timestamp(spark, odd_dir)
     open_per_id = history.filter(F.col("valid_to").isNull()).groupBy("id").count()
     assert open_per_id.filter("count > 1").count() == 0
-    a, b = history.alias("a"), history.alias("b")
-    overlaps = a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.valid_from") < F.col("b.valid_from"))
-                      & (F.col("a.valid_to").isNull() | (F.col("a.valid_to") > F.col("b.valid_from"))))
+    # Versions of an id, in start order, must each end no later than the next one starts.
+    by_start = Window.partitionBy("id").orderBy("valid_from")
+    following = history.withColumn("next_from", F.lead("valid_from").over(by_start))
+    overlaps = following.filter(F.col("next_from").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("next_from"))))
     assert overlaps.count() == 0
     assert history.filter(F.col("valid_to") <= F.col("valid_from")).count() == 0
 

@@ -53,8 +53,8 @@ def test_compaction_is_a_new_version_with_the_same_rows(spark):
     table = VersionedTable.create(spark, fresh_path(spark, "compact_versions"))
     for i in range(3):
         table.write(spark.range(i * 10, i * 10 + 10).repartition(4), "append")
-    assert len(table.commit_at().files) > 1
+    assert len(table.latest_files()) > 1
     v = table.compact()
-    assert len(table.commit_at(v).files) == 1
+    assert len(table.files_of(table.commit_at(v))) == 1
     assert sorted(r.id for r in table.as_of(v).collect()) == sorted(r.id for r in table.as_of(v - 1).collect())
     assert table.history().first().operation == "compact"

@@ -87,41 +87,66 @@ def partitioned_write(df: DataFrame, namespace: str, table: str, cols: Sequence[
 
 # ---------------------------------------------------------------- clustering
 
+# Values drawn to place range edges on a text column.
+TEXT_SAMPLE_SIZE = 20_000
+
+
 def _sortable_number(c: Column, dtype: str) -> Column:
-    """A long that orders like the column: numbers and times as themselves, text by its first
-    seven UTF-8 bytes."""
-    if dtype in ("string",):
-        prefix = F.substring(F.encode(c, "UTF-8"), 1, 7)
-        return F.conv(F.rpad(F.hex(prefix), 14, "0"), 16, 10).cast("long")
+    """A number that orders like a numeric, date or time column."""
     if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp"))
+        return F.unix_micros(c.cast("timestamp")).cast("double")
     if dtype == "date":
-        return F.unix_date(c).cast("long")
+        return F.unix_date(c).cast("double")
     return c.cast("double")
 
 
+def _range_bucket(df: DataFrame, col: str, dtype: str, buckets: int, relative_error: float) -> Column:
+    """Range number of a column's value, spread over ``0 .. buckets - 1`` (NULL in 0).
+
+    Values are first placed among up to ``buckets`` ranges holding about equally many rows;
+    the range numbers are then stretched over the whole span, so a column with few distinct
+    values still reaches the top bits of the Z value instead of only its lowest ones.
+
+    Numbers and times get their edges from approximate quantiles. Text gets them from whole
+    values of a bounded random sample (a top-k on a random key, so only the sample reaches the
+    driver); the edges are compared with the whole text, never a prefix.
+    """
+    if dtype == "string":
+        sample = (
+            df.select(F.col(col).alias("v"))
+            .where(F.col("v").isNotNull())
+            .orderBy(F.rand(17))
+            .limit(TEXT_SAMPLE_SIZE)
+            .collect()
+        )
+        values = sorted(r.v for r in sample)
+        edges = sorted({values[len(values) * i // buckets] for i in range(1, buckets)}) if values else []
+        key = F.col(col)
+        edge_array = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<string>")
+    else:
+        key = _sortable_number(F.col(col), dtype)
+        probs = [i / buckets for i in range(1, buckets)]
+        quantiles = df.select(key.alias("k")).approxQuantile("k", probs, relative_error)
+        edges = sorted(set(quantiles))
+        edge_array = F.array(*[F.lit(float(e)) for e in edges]) if edges else F.array().cast("array<double>")
+    ranges = len(edges) + 1
+    bucket = F.size(F.filter(edge_array, lambda e: e < key)) + F.lit(1)
+    stretched = F.floor(bucket * F.lit(buckets - 1) / F.lit(ranges))
+    return F.when(F.col(col).isNull(), F.lit(0)).otherwise(stretched).cast("long")
+
+
 def zorder_key(df: DataFrame, cols: Sequence[str], bits: int = 8, relative_error: float = 0.001) -> Column:
     """A Z-order (Morton) value interleaving per-column range buckets of ``cols``.
 
-    Each column is mapped to ``2**bits`` buckets by approximate quantiles (a bounded summary
-    returned to the driver, not the data), so skewed columns still spread over all buckets.
-    NULL falls in bucket 0.
+    Each column is mapped to ``2**bits`` buckets of about equal row counts, so skewed columns
+    still spread over all buckets; interleaving the bucket bits keeps rows close in every
+    column close in the Z value.
     """
     dtypes = dict(df.dtypes)
-    keyed = df.select(*[_sortable_number(F.col(c), dtypes[c]).alias(f"__k{i}") for i, c in enumerate(cols)])
-    probs = [i / 2**bits for i in range(1, 2**bits)]
-    bounds = keyed.approxQuantile([f"__k{i}" for i in range(len(cols))], probs, relative_error)
-    buckets = []
-    for i, c in enumerate(cols):
-        key = _sortable_number(F.col(c), dtypes[c])
-        edges = F.array(*[F.lit(float(b)) for b in sorted(set(bounds[i]))]) if bounds[i] else F.array().cast("array<double>")
-        bucket = F.when(key.isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(edges, lambda e: e < key.cast("double"))) + F.lit(1)
-        )
-        buckets.append(bucket.cast("long"))
+    buckets = [_range_bucket(df, c, dtypes[c], 2**bits, relative_error) for c in cols]
     z = F.lit(0).cast("long")
     n = len(cols)
-    for bit in range(bits + 1):
+    for bit in range(bits):
         for i, b in enumerate(buckets):
             z = z.bitwiseOR(F.shiftleft(F.shiftright(b, bit).bitwiseAND(F.lit(1)), bit * n + i))
     return z

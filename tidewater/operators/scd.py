@@ -149,10 +149,7 @@ class Scd2History:
         return history
 
     def _files(self, state: str) -> list[str]:
-        commits = self.table.commits()
-        if not commits:
-            return []
-        return [f for f in commits[-1].files if state in f]
+        return [f for f in self.table.latest_files() if state in f]
 
     def _read(self, files: list[str], schema: StructType) -> DataFrame:
         if not files:

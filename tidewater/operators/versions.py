@@ -39,12 +39,15 @@ class VersionError(ValueError):
 
 @dataclass(frozen=True)
 class Commit:
+    """One version's log row. ``files`` is filled in only once the version is read, so
+    listing the history never brings every version's file list to the driver."""
+
     version: int
     operation: str
     num_rows: int
     committed_at: datetime
     base_version: int | None
-    files: tuple[str, ...]
+    files: tuple[str, ...] | None
     table_schema: str
 
 
@@ -78,14 +81,25 @@ class VersionedTable:
         """All versions, oldest first. The log holds one small row per version; it is read
         once and then kept up to date by this object's own commits (one writer at a time)."""
         if self._known is None:
-            rows = self._log().collect()
+            rows = self._log().drop("files").collect()
             commits = [
-                Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, tuple(r.files), r.table_schema)
+                Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, None, r.table_schema)
                 for r in rows
             ]
             self._known = sorted(commits, key=lambda c: c.version)
         return list(self._known)
 
+    def files_of(self, commit: Commit) -> list[str]:
+        """The data files of one version, read from that version's log row only."""
+        if commit.files is None:
+            row = self.spark.read.parquet(f"{self.log_path}/commit={commit.version}").select("files").first()
+            commit = Commit(
+                commit.version, commit.operation, commit.num_rows, commit.committed_at, commit.base_version,
+                tuple(row.files), commit.table_schema,
+            )
+            self._known = [commit if c.version == commit.version else c for c in self.commits()]
+        return list(commit.files)
+
     def _log(self) -> DataFrame:
         columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
         return self.spark.read.parquet(self.log_path).filter(F.col("commit") >= 0).select(*columns)
@@ -132,6 +146,11 @@ class VersionedTable:
                 return c
         raise VersionError(f"{self.path} has no version {version}")
 
+    def latest_files(self) -> list[str]:
+        """The data files of the current version (none for a table without versions)."""
+        commits = self.commits()
+        return self.files_of(commits[-1]) if commits else []
+
     def as_of(self, version: int | None = None) -> DataFrame:
         """The table's rows at ``version`` (the latest by default)."""
         return self._read(self.commit_at(version))
@@ -144,7 +163,7 @@ class VersionedTable:
         return self._read(eligible[-1])
 
     def _read(self, commit: Commit) -> DataFrame:
-        return self.read_files(commit, commit.files)
+        return self.read_files(commit, self.files_of(commit))
 
     def read_files(self, commit: Commit, files) -> DataFrame:
         """Some of a version's files, read with the version's schema."""
@@ -173,7 +192,7 @@ class VersionedTable:
         commits = self.commits()
         if mode == "append" and commits:
             last = commits[-1]
-            return self._commit("append", last.num_rows + num_rows, list(last.files) + list(files), schema, last.version)
+            return self._commit("append", last.num_rows + num_rows, self.files_of(last) + list(files), schema, last.version)
         return self._commit(mode if commits else "overwrite", num_rows, list(files), schema, None)
 
     def update(self, assignments: dict[str, Column], where: Column) -> int:
@@ -187,8 +206,9 @@ class VersionedTable:
             r.file_name
             for r in current.filter(where).select(F.col("_metadata.file_name").alias("file_name")).distinct().collect()
         }
-        keep = [f for f in last.files if os.path.basename(f) not in touched]
-        rewrite = [f for f in last.files if os.path.basename(f) in touched]
+        current_files = self.files_of(last)
+        keep = [f for f in current_files if os.path.basename(f) not in touched]
+        rewrite = [f for f in current_files if os.path.basename(f) in touched]
         new_files: list[str] = []
         if rewrite:
             schema = StructType.fromJson(json.loads(last.table_schema))
@@ -217,4 +237,4 @@ class VersionedTable:
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; later versions stay readable."""
         target = self.commit_at(version)
-        return self._commit("restore", target.num_rows, list(target.files), self._read(target).schema, target.version)
+        return self._commit("restore", target.num_rows, self.files_of(target), self._read(target).schema, target.version)
