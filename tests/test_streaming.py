@@ -9,6 +9,7 @@ from tidewater.plans.text_files import count_words
 from tidewater.functions.text import words_of_text
 from tidewater.streaming.jobs import (
     invoice_lines_stream,
+    read_replaced_table,
     review_facts_stream,
     run_to_end,
     store_totals,
@@ -28,12 +29,12 @@ def test_word_count_survives_a_restart(spark, scratch_dir):
     second = spark.createDataFrame([("red FOX. Ünï.",), ("",)], "body string")
     first.write.option("lineSep", ".").text(landing)
     run_to_end(word_count_stream(spark, landing, table, ckpt))
-    assert {r.word: r["count"] for r in spark.read.parquet(table).collect()} == {"red": 1, "fox": 2, "\nred,": 1}
+    assert {r.word: r["count"] for r in read_replaced_table(spark, table).collect()} == {"red": 1, "fox": 2, "\nred,": 1}
     second.write.mode("append").option("lineSep", ".").option("maxRecordsPerFile", 1).text(landing)
     run_to_end(word_count_stream(spark, landing, table, ckpt))
     run_to_end(word_count_stream(spark, landing, table, ckpt))
     batch = count_words(words_of_text(first.unionByName(second), "body"))
-    assert _bag(spark.read.parquet(table)) == _bag(batch)
+    assert _bag(read_replaced_table(spark, table)) == _bag(batch)
 
 
 def test_invoice_streams_equal_batch(spark, odd_dir, scratch_dir):
@@ -47,7 +48,7 @@ def test_invoice_streams_equal_batch(spark, odd_dir, scratch_dir):
         run_to_end(invoice_lines_stream(spark, landing, lines_table, lines_ckpt))
         run_to_end(store_totals_stream(spark, landing, totals_table, totals_ckpt))
     assert _bag(spark.read.parquet(lines_table)) == _bag(invoice_lines(invoices))
-    got = {r.StoreID: (r.invoices, round(r.total_amount or 0, 6)) for r in spark.read.parquet(totals_table).collect()}
+    got = {r.StoreID: (r.invoices, round(r.total_amount or 0, 6)) for r in read_replaced_table(spark, totals_table).collect()}
     want = {r.StoreID: (r.invoices, round(r.total_amount or 0, 6)) for r in store_totals(invoices).collect()}
     assert got == want
 

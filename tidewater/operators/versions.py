@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,6 +66,18 @@ class VersionedTable:
         self.log_path = f"{self.path}/log"
         self._known: list[Commit] | None = None
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """Open the table at ``path``, starting it with no versions if nothing is there."""
+        table = cls(spark, path)
+        try:
+            table.commits()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            table = cls.create(spark, path)
+        return table
+
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "VersionedTable":
         """Start a table with no versions at a new ``path``; fails if one is there already."""

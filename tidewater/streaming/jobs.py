@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import RECORD_SEPARATOR, words_of_records
+from tidewater.operators.versions import VersionedTable
 from tidewater.plans.invoices import invoice_lines
 from tidewater.plans.text_files import count_words
 from tidewater.plans.warehouse import review_facts, reviews_staging
@@ -14,14 +15,24 @@ from tidewater.sources.tables import INVOICE_SCHEMA, REVIEWS_SCHEMA
 
 
 def _replace_with(table_path: str):
-    """A batch writer that replaces the table with the batch (the full result so far)."""
+    """A batch writer that makes the batch (the full result so far) the table's new version.
+
+    Each batch is committed as a version of a versioned table, so readers switch from one
+    complete result to the next at once and no file is ever deleted. A batch replayed after a
+    failure commits the same rows again.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        VersionedTable.open_or_create(batch.sparkSession, table_path).write(batch, "overwrite")
 
     return write
 
 
+def read_replaced_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current result of a stream that replaces its table every batch."""
+    return VersionedTable(spark, table_path).as_of()
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -36,7 +47,8 @@ def text_records(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str) -> StreamingQuery:
-    """Running word counts over landed text files, replacing the counts table every batch.
+    """Running word counts over landed text files, replacing the counts table every batch
+    (read it with ``read_replaced_table``).
 
     The counts are state in the checkpoint (one entry per distinct word), so each batch only
     tokenises its new files.
