@@ -35,8 +35,11 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no ``parent_col`` of the parent."""
-    keys = parent.select(F.col(parent_col).alias("__parent_key")).filter(F.col("__parent_key").isNotNull())
+    """Child rows whose non-NULL ``col`` matches no ``parent_col`` of the parent.
+
+    Only distinct parent keys take part, so a parent key repeated many times is one row.
+    """
+    keys = parent.select(F.col(parent_col).alias("__parent_key")).filter(F.col("__parent_key").isNotNull()).distinct()
     return child.filter(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("__parent_key"), "left_anti"
     )
