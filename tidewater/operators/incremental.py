@@ -94,14 +94,14 @@ class IncrementalTable:
             return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["rows"]
         return self.read().count()
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str, full: bool = False) -> None:
         """Write ``df`` and, for a watermarked table, update the mark from the write's metrics."""
         if not self.watermark:
-            save_table(self._balanced(df), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+            save_table(self._balanced(df, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
             return
         metrics = Observation(f"mark_{uuid.uuid4().hex}")
         observed = df.observe(metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows"))
-        save_table(self._balanced(observed), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+        save_table(self._balanced(observed, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
         got = metrics.get
         value, rows = got["value"], got["rows"]
         if mode == "append" and table_exists(self.spark, self.namespace, self.mark_table):
@@ -116,7 +116,7 @@ class IncrementalTable:
 
     def rebuild(self, df: DataFrame) -> DataFrame:
         """Replace the table with ``df`` and record its schema: a first build or a full refresh."""
-        self._write(df, "overwrite")
+        self._write(df, "overwrite", full=True)
         self._record_schema(df.schema)
         return self.read()
 
@@ -203,9 +203,21 @@ class IncrementalTable:
         stored = self.read()
         return stored.filter((F.col(col) >= date_literal(start)) & (F.col(col) < date_literal(end)))
 
-    def _balanced(self, df: DataFrame) -> DataFrame:
-        """Group rows of each partition value into few tasks before a partitioned write."""
-        return df.hint("rebalance", *self.partition_by) if self.partition_by else df
+    def _balanced(self, df: DataFrame, full: bool = False) -> DataFrame:
+        """Arrange rows for a partitioned write so each partition value gets few files.
+
+        A load of a few partition values is rebalanced on them and sized by adaptive execution.
+        A full build is range-partitioned on (partition values, row hash) into the session's
+        shuffle partition count: each task writes a contiguous run of values, so a value gets
+        one file (a value holding many rows is split across tasks by the hash) and the write
+        runs on every core.
+        """
+        if not self.partition_by:
+            return df
+        if full:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return df.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*df.columns))
+        return df.hint("rebalance", *self.partition_by)
 
 
 def replay_high_water(rows: DataFrame, batch_col: str, order_col: str) -> DataFrame:
