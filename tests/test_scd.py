@@ -4,6 +4,8 @@ import os
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,10 +42,8 @@ def sequential_history(extracts: pd.DataFrame, strategy: str):
             if k in opened:
                 o = opened[k]
                 if strategy == "timestamp" and row["updated_at"] > o["updated_at"]:
-                    at = max(row["updated_at"], o["valid_from"])
-                    if at > o["valid_from"]:
-                        closed.append({**o, "valid_to": at})
-                    opened[k] = {**row, "valid_from": at}
+                    closed.append({**o, "valid_to": row["updated_at"]})
+                    opened[k] = {**row, "valid_from": row["updated_at"]}
                 elif strategy == "check" and any(not _same(row[c], o[c]) for c in snapshots.WATCHED_COLUMNS):
                     closed.append({**o, "valid_to": t})
                     opened[k] = {**row, "valid_from": t}
@@ -128,3 +128,34 @@ def test_compacting_closed_versions_keeps_the_history(spark, small_dir):
     history.compact_closed(schema)
     assert len(history._files(history.CLOSED)) <= min(1, closed_files)
     assert sorted(map(tuple, history.versions(schema).collect()), key=str) == before
+
+
+# Made-up extract runs: few ids, few prices and few update times, so that repeats within a
+# run, equal and earlier update times, disappearing and returning ids all occur.
+_T = [pd.Timestamp(2024, m, 1, 4) for m in (3, 6, 9, 12)]
+_U = [pd.Timestamp(2024, 1, d) for d in (1, 5, 9)] + [pd.Timestamp(2024, 7, 1)]
+_extract_rows = st.lists(
+    st.tuples(st.sampled_from(_T), st.integers(1, 4), st.sampled_from(["$1", "$2", None]), st.sampled_from(_U)),
+    min_size=1, max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_extract_rows)
+def test_generated_runs_match_sequential_rules(spark, rows):
+    records = [
+        {"extracted_at": t, "id": k, "listing_url": f"u{k}", "name": "n", "room_type": "Private room",
+         "minimum_nights": 1, "host_id": 1, "price": p, "created_at": _U[0], "updated_at": u}
+        for t, k, p, u in rows
+    ]
+    extracts = pd.DataFrame.from_records(records)
+    schema = ("extracted_at timestamp_ntz, id bigint, listing_url string, name string, room_type string, "
+              "minimum_nights int, host_id bigint, price string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    def plain(v):
+        return v.to_pydatetime() if isinstance(v, pd.Timestamp) else v
+
+    frame = spark.createDataFrame([tuple(plain(r[c]) for c in ["extracted_at"] + COLS) for r in records], schema)
+    for strategy in ("timestamp", "check"):
+        expected = sorted((tuple(_norm(r[c]) for c in COLS + ["valid_from", "valid_to"]) for r in sequential_history(extracts, strategy)), key=str)
+        got = sorted((tuple(_norm(x) for x in r) for r in snapshots.history_from_extracts(spark, frame, strategy).collect()), key=str)
+        assert got == expected, strategy

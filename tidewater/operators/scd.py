@@ -88,22 +88,24 @@ def scd2_step(
     has_s = F.col(f"s_{key}").isNotNull()
     if strategy == "timestamp":
         newer = F.col(f"s_{updated_at}") > F.col(f"o_{updated_at}")
-        change_at = F.greatest(F.col(f"s_{updated_at}"), F.col("o_valid_from"))
+        change_at = F.col(f"s_{updated_at}")
         first_from = F.greatest(F.col(f"s_{updated_at}"), F.col("last_valid_to"))
     elif strategy == "check":
         newer = F.lit(False)
         for c in watched:
             newer = newer | changed(F.col(f"o_{c}"), F.col(f"s_{c}"))
-        change_at = F.greatest(at, F.col("o_valid_from"))
+        change_at = at
         first_from = F.greatest(at, F.col("last_valid_to"))
     else:
         raise ValueError(f"unknown strategy {strategy}")
 
     replaced = has_o & has_s & newer
     dropped = has_o & ~has_s if hard_deletes else F.lit(False)
-    # The open version closes when replaced (at the change time) or when its key left the source.
+    # The open version closes when replaced (at the change time) or when its key left the
+    # source (at the run time). No version is ever dropped, even one whose source times run
+    # ahead of the run that closes it.
     close_at = F.when(replaced, change_at).when(dropped, at)
-    closing = j.filter(replaced | dropped).filter(close_at > F.col("o_valid_from"))
+    closing = j.filter(replaced | dropped)
     newly_closed = closing.select(
         *[F.col(f"o_{c}").alias(c) for c in columns],
         F.col("o_valid_from").alias("valid_from"),

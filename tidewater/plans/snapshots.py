@@ -55,7 +55,11 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_history(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     """Apply every extract run to a new history and return all its versions."""
-    extracts = _extracts(spark, data_dir)
+    return history_from_extracts(spark, _extracts(spark, data_dir), strategy)
+
+
+def history_from_extracts(spark: SparkSession, extracts: DataFrame, strategy: str) -> DataFrame:
+    """Apply the runs of ``extracts`` in time order to a new history; return all versions."""
     history = Scd2History.create(spark, fresh_path(spark, f"listing_history_{strategy}"), "id", LISTING_COLUMNS)
     options = (
         {"strategy": "timestamp", "hard_deletes": True}
