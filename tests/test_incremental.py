@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.operators.incremental import IncrementalTable, SchemaChangeError, replay_high_water
@@ -78,3 +80,32 @@ def test_high_water_mark_follows_the_writes(spark):
     assert table.stored_max("day") == D(2024, 1, 3) == table.read().agg(F.max("day")).collect()[0][0]
     appended = table.append_newer(_rows(spark, [(4, D(2024, 1, 3), None), (5, D(2024, 1, 4), None)]), "day")
     assert [r.k for r in appended.collect()] == [5] and table.stored_max("day") == D(2024, 1, 4)
+
+
+def sequential_high_water(rows):
+    """Load batches in day order: the first loads all, later ones only rows above the stored max."""
+    stored, loaded = [], []
+    for day in sorted({r[2] for r in rows}):
+        batch = [r for r in rows if r[2] == day]
+        if not stored:
+            keep = batch
+        else:
+            dates = [r[1] for r in stored if r[1] is not None]
+            high = max(dates) if dates else None
+            keep = [r for r in batch if high is not None and r[1] is not None and r[1] > high]
+        stored += keep
+        loaded += [r[0] for r in keep]
+    return sorted(loaded)
+
+
+# Made-up batches: a handful of load days and review dates, NULL dates included.
+_days = [D(2024, 1, d) for d in range(1, 6)]
+_batches = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(_days)), st.sampled_from(_days)), min_size=1, max_size=30)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_batches)
+def test_replay_matches_sequential_loads_on_generated_batches(spark, pairs):
+    rows = [(i, day, load) for i, (day, load) in enumerate(pairs)]
+    got = sorted(r.k for r in replay_high_water(_rows(spark, rows), "load_day", "day").collect())
+    assert got == sequential_high_water(rows)
