@@ -54,3 +54,15 @@ def test_compaction_keeps_rows_with_fewer_files(spark, odd_dir):
     after = file_inventory(compacted).count()
     assert after <= before and after == 1
     assert _bag(compacted) == _bag(trips)
+
+
+def test_skipping_read_opens_fewer_files_and_keeps_the_answer(spark, small_dir):
+    from tidewater.operators.layout import read_skipping
+
+    trips = spark.read.parquet(os.path.join(small_dir, "taxi_trips.parquet"))
+    location = fresh_path(spark, "skip")
+    zorder_rewrite(trips, location, ["Payment_Type", "pickup_at"], 8)
+    skipped = read_skipping(spark, location, trips.schema, "Payment_Type", "Credit", "Credit")
+    assert len(skipped.inputFiles()) < 8
+    want = sorted(map(tuple, taxi.trips_per_vendor(trips).collect()), key=str)
+    assert sorted(map(tuple, taxi.trips_per_vendor(skipped).collect()), key=str) == want

@@ -180,6 +180,17 @@ def files_overlapping(ranges: DataFrame, col: str, low, high) -> DataFrame:
     return ranges.filter((F.col(f"max_{col}") >= F.lit(low)) & (F.col(f"min_{col}") <= F.lit(high)))
 
 
+def read_skipping(spark: SparkSession, location: str, schema, col: str, low, high) -> DataFrame:
+    """Read a clustered table, opening only files whose recorded ``col`` range meets
+    ``[low, high]``; the caller still filters rows. Only the list of matching file paths (one
+    per file, not per row) reaches the driver."""
+    ranges = spark.read.parquet(f"{location}_file_ranges")
+    files = [r.file_path for r in files_overlapping(ranges, col, low, high).select("file_path").collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*files)
+
+
 # ---------------------------------------------------------------- compaction
 
 def compact_table(spark: SparkSession, namespace: str, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
