@@ -94,6 +94,17 @@ class IncrementalTable:
             return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["rows"]
         return self.read().count()
 
+    def refresh_mark(self) -> None:
+        """Recompute the high-water mark from the stored rows.
+
+        The mark is written right after each load; if a job dies between the two writes, this
+        restores it (one pass over the watermark column).
+        """
+        if not self.watermark:
+            return
+        stats = self.read().agg(F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows"))
+        save_table(stats, self.namespace, self.mark_table)
+
     def _write(self, df: DataFrame, mode: str, full: bool = False) -> None:
         """Write ``df`` and, for a watermarked table, update the mark from the write's metrics."""
         if not self.watermark:
