@@ -85,3 +85,13 @@ def test_nightly_build_loads_the_day_and_stores_failures(spark, small_dir):
     daily = read_catalog_table(spark, "dev", "fct_reviews_daily").filter(F.col("review_date") == F.lit(dt.date(2024, 6, 3)))
     expected = warehouse.built_review_facts(spark, small_dir).filter(F.col("review_date") == F.lit(dt.date(2024, 6, 3)))
     assert daily.count() == expected.count()
+
+
+def test_unparsed_prices_are_counted_while_writing(spark, odd_dir):
+    warehouse.dim_listings_cleansed(spark, odd_dir)
+    stats = read_catalog_table(spark, "dev", "dim_listings_cleansed__load_stats").collect()[0]
+    listings = spark.read.parquet(os.path.join(odd_dir, "listings.parquet"))
+    dim = warehouse.built_listings_dimension(spark, odd_dir)
+    texts = listings.select(F.col("id").alias("listing_id"), F.col("price").alias("price_text"))
+    expected = dim.join(texts, "listing_id").filter(F.col("price").isNull() & F.col("price_text").isNotNull())
+    assert stats.rows == listings.count() and stats.unparsed_prices == expected.count() > 0

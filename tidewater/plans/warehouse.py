@@ -254,7 +254,11 @@ def write_hosts_dimension(dim: DataFrame) -> DataFrame:
 
 
 def write_listings_dimension(dim: DataFrame) -> DataFrame:
-    """Store the listing dimension, counting price texts that did not parse during the write."""
+    """Store the listing dimension, counting price texts that did not parse during the write.
+
+    The counts are taken by an observation on the write itself (no second pass) and stored in
+    ``dev.dim_listings_cleansed__load_stats``.
+    """
     spark = dim.sparkSession
     unparsed = Observation("unparsed_prices")
     has_text = "price_str" in dim.columns
@@ -270,6 +274,10 @@ def write_listings_dimension(dim: DataFrame) -> DataFrame:
     if has_text:
         metrics = unparsed.get
         log.info("listing dimension: %s rows, %s price texts did not parse", metrics["rows"], metrics["unparsed"])
+        stats = spark.createDataFrame(
+            [(int(metrics["rows"]), int(metrics["unparsed"]))], "rows bigint, unparsed_prices bigint"
+        )
+        save_table(stats, "dev", "dim_listings_cleansed__load_stats")
     return read_catalog_table(spark, "dev", "dim_listings_cleansed")
 
 
