@@ -159,3 +159,15 @@ def test_generated_runs_match_sequential_rules(spark, rows):
         expected = sorted((tuple(_norm(r[c]) for c in COLS + ["valid_from", "valid_to"]) for r in sequential_history(extracts, strategy)), key=str)
         got = sorted((tuple(_norm(x) for x in r) for r in snapshots.history_from_extracts(spark, frame, strategy).collect()), key=str)
         assert got == expected, strategy
+
+
+def test_null_update_time_keeps_the_open_version(spark):
+    from tidewater.operators.scd import scd2_step
+
+    schema = "id bigint, price string, updated_at timestamp_ntz"
+    t = pd.Timestamp(2024, 1, 1).to_pydatetime()
+    open_rows = spark.createDataFrame([(1, "$1", t, t, None)], schema + ", valid_from timestamp_ntz, valid_to timestamp_ntz")
+    snapshot = spark.createDataFrame([(1, "$2", None)], schema)
+    closed, opened = scd2_step(open_rows, snapshot, pd.Timestamp(2024, 2, 1).to_pydatetime(), "id", ["id", "price", "updated_at"])
+    assert closed.count() == 0
+    assert [(r.id, r.price) for r in opened.collect()] == [(1, "$1")]

@@ -31,9 +31,6 @@ from pyspark.sql.types import StructType
 from tidewater.functions.columns import changed, ntz_literal
 from tidewater.operators.versions import VersionedTable
 
-VALIDITY = ("valid_from", "valid_to")
-
-
 def latest_per_key(
     snapshot: DataFrame, key: str | Sequence[str], updated_at: str, tie_columns: Sequence[str]
 ) -> DataFrame:
@@ -87,7 +84,8 @@ def scd2_step(
     has_o = F.col(f"o_{key}").isNotNull()
     has_s = F.col(f"s_{key}").isNotNull()
     if strategy == "timestamp":
-        newer = F.col(f"s_{updated_at}") > F.col(f"o_{updated_at}")
+        # A NULL time on either side is not "later": the open version stays.
+        newer = F.coalesce(F.col(f"s_{updated_at}") > F.col(f"o_{updated_at}"), F.lit(False))
         change_at = F.col(f"s_{updated_at}")
         first_from = F.greatest(F.col(f"s_{updated_at}"), F.col("last_valid_to"))
     elif strategy == "check":
