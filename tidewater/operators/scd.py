@@ -124,14 +124,16 @@ class Scd2History:
     """A type 2 history below ``path`` that snapshots are applied to one run at a time.
 
     The history is one versioned table; each applied run is one version. Its files sit in
-    ``__state=closed`` or ``__state=open`` folders: a run keeps every closed file, adds the
-    versions it closed, and replaces all open files with the new open versions. Old runs stay
-    readable, a failed run leaves no version, and a run reads only the open files plus the
-    keys and end times of closed ones.
+    ``__state=closed``, ``__state=open`` or ``__state=gone`` folders: a run keeps every closed
+    file, adds the versions it closed, and replaces the open versions and the gone keys (one
+    row per key whose source row disappeared, with the time it was closed). A run reads the
+    open versions and the gone keys only, so its cost follows the size of the dimension, not
+    the length of its history. Old runs stay readable and a failed run leaves no version.
     """
 
     CLOSED = "/__state=closed/"
     OPEN = "/__state=open/"
+    GONE = "/__state=gone/"
 
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
         self.spark = spark
@@ -166,20 +168,27 @@ class Scd2History:
         """Every version, closed and open."""
         return self._read(self._files(self.CLOSED) + self._files(self.OPEN), schema)
 
+    def gone_schema(self, snapshot: DataFrame) -> StructType:
+        return StructType([snapshot.schema[self.key]]).add("last_valid_to", "timestamp_ntz")
+
     def apply(self, snapshot: DataFrame, run_at: datetime, **options) -> None:
         """Apply one deduplicated snapshot taken at ``run_at`` and store the result."""
         schema = self.history_schema(snapshot)
+        gone_schema = self.gone_schema(snapshot)
         open_rows = self.open_versions(schema)
-        closed = self.closed_versions(schema)
-        last_closed = (
-            closed.select(self.key, "valid_to")
-            .join(snapshot.select(self.key), self.key, "left_semi")
-            .groupBy(self.key)
-            .agg(F.max("valid_to").alias("last_valid_to"))
-        )
+        gone = self._read(self._files(self.GONE), gone_schema)
+        keys = snapshot.select(self.key)
         newly_closed, open_after = scd2_step(
-            open_rows, snapshot, run_at, self.key, self.columns, last_closed=last_closed, **options
+            open_rows, snapshot, run_at, self.key, self.columns,
+            last_closed=gone.join(keys, self.key, "left_semi"), **options
         )
+        # Keys still absent stay gone; keys that left the source in this run join them.
+        gone_after = gone.join(keys, self.key, "left_anti")
+        if options.get("hard_deletes", True):
+            left_now = open_rows.select(self.key).join(keys, self.key, "left_anti")
+            gone_after = gone_after.unionByName(
+                left_now.withColumn("last_valid_to", ntz_literal(run_at))
+            )
         # Both outputs come from the same join: write them in one job, one folder each.
         both = newly_closed.withColumn("__state", F.lit("closed")).unionByName(
             open_after.withColumn("__state", F.lit("open"))
@@ -196,6 +205,9 @@ class Scd2History:
         for state in ("closed", "open"):
             if counts[state]:
                 new_files += self.spark.read.schema(schema).parquet(f"{folder}/__state={state}").inputFiles()
+        gone_folder = f"{folder}/__state=gone"
+        gone_after.write.mode("errorifexists").parquet(gone_folder)
+        new_files += self.spark.read.schema(gone_schema).parquet(gone_folder).inputFiles()
         if self._open_rows is None:
             self._open_rows = open_rows.count()
         commits = self.table.commits()
@@ -208,8 +220,8 @@ class Scd2History:
     def compact_closed(self, schema: StructType, target_files: int = 1) -> int:
         """Rewrite the closed versions, which gain files every run, into ``target_files`` files.
 
-        Open files are kept as they are. The history's rows do not change; the result is a new
-        version of the history table.
+        Open versions and gone keys are kept as they are. The history's rows do not change; the
+        result is a new version of the history table.
         """
         closed = self.closed_versions(schema)
         folder = f"{self.path}/data/{uuid.uuid4().hex}/__state=closed"
@@ -217,7 +229,8 @@ class Scd2History:
         files = self.spark.read.schema(schema).parquet(folder).inputFiles() if self._files(self.CLOSED) else []
         last = self.table.commit_at()
         return self.table.commit_files(
-            sorted(files) + self._files(self.OPEN), last.num_rows, schema, operation="compact closed"
+            sorted(files) + self._files(self.OPEN) + self._files(self.GONE), last.num_rows, schema,
+            operation="compact closed",
         )
 
     def history_schema(self, snapshot: DataFrame) -> StructType:
