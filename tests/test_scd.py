@@ -168,6 +168,6 @@ def test_null_update_time_keeps_the_open_version(spark):
     t = pd.Timestamp(2024, 1, 1).to_pydatetime()
     open_rows = spark.createDataFrame([(1, "$1", t, t, None)], schema + ", valid_from timestamp_ntz, valid_to timestamp_ntz")
     snapshot = spark.createDataFrame([(1, "$2", None)], schema)
-    closed, opened = scd2_step(open_rows, snapshot, pd.Timestamp(2024, 2, 1).to_pydatetime(), "id", ["id", "price", "updated_at"])
+    closed, opened, _ = scd2_step(open_rows, snapshot, pd.Timestamp(2024, 2, 1).to_pydatetime(), "id", ["id", "price", "updated_at"])
     assert closed.count() == 0
     assert [(r.id, r.price) for r in opened.collect()] == [(1, "$1")]

@@ -65,11 +65,13 @@ def scd2_step(
     watched: Sequence[str] = (),
     hard_deletes: bool = True,
     last_closed: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply one deduplicated snapshot to the open versions.
 
-    Returns ``(newly_closed, open_after)``. ``last_closed`` holds ``(key, last_valid_to)`` of
-    keys whose history is closed, so a key that comes back opens no earlier than it closed.
+    Returns ``(newly_closed, open_after, departed)``: versions closed by this run, the open
+    versions after it, and ``(key, last_valid_to)`` of keys that left the source in this run.
+    ``last_closed`` holds ``(key, last_valid_to)`` of keys whose history is closed, so a key
+    that comes back opens no earlier than it closed.
     """
     at = ntz_literal(run_at)
     o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in (*columns, "valid_from")])
@@ -117,7 +119,8 @@ def scd2_step(
         F.when(has_o, change_at).otherwise(first_from).alias("valid_from"),
     )
     open_after = kept.unionByName(reopened).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    return newly_closed, open_after
+    departed = j.filter(dropped).select(F.col(f"o_{key}").alias(key), at.alias("last_valid_to"))
+    return newly_closed, open_after, departed
 
 
 class Scd2History:
@@ -168,30 +171,37 @@ class Scd2History:
         """Every version, closed and open."""
         return self._read(self._files(self.CLOSED) + self._files(self.OPEN), schema)
 
-    def gone_schema(self, snapshot: DataFrame) -> StructType:
-        return StructType([snapshot.schema[self.key]]).add("last_valid_to", "timestamp_ntz")
+    def _gone(self, schema: StructType) -> DataFrame:
+        """Keys whose source row disappeared, with the time their last version closed. They are
+        stored as history-shaped rows holding only the key and ``valid_to``."""
+        rows = self._read(self._files(self.GONE), schema)
+        return rows.select(self.key, F.col("valid_to").alias("last_valid_to"))
 
     def apply(self, snapshot: DataFrame, run_at: datetime, **options) -> None:
         """Apply one deduplicated snapshot taken at ``run_at`` and store the result."""
         schema = self.history_schema(snapshot)
-        gone_schema = self.gone_schema(snapshot)
         open_rows = self.open_versions(schema)
-        gone = self._read(self._files(self.GONE), gone_schema)
+        gone = self._gone(schema)
         keys = snapshot.select(self.key)
-        newly_closed, open_after = scd2_step(
+        newly_closed, open_after, departed = scd2_step(
             open_rows, snapshot, run_at, self.key, self.columns,
             last_closed=gone.join(keys, self.key, "left_semi"), **options
         )
         # Keys still absent stay gone; keys that left the source in this run join them.
-        gone_after = gone.join(keys, self.key, "left_anti")
-        if options.get("hard_deletes", True):
-            left_now = open_rows.select(self.key).join(keys, self.key, "left_anti")
-            gone_after = gone_after.unionByName(
-                left_now.withColumn("last_valid_to", ntz_literal(run_at))
-            )
-        # Both outputs come from the same join: write them in one job, one folder each.
-        both = newly_closed.withColumn("__state", F.lit("closed")).unionByName(
-            open_after.withColumn("__state", F.lit("open"))
+        gone_after = gone.join(keys, self.key, "left_anti").unionByName(departed)
+        # All three outputs come from the same inputs: write them in one job, one folder each.
+        gone_rows = gone_after.select(
+            *[
+                F.col(self.key) if c == self.key else F.lit(None).cast(schema[c].dataType).alias(c)
+                for c in self.columns
+            ],
+            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+            F.col("last_valid_to").alias("valid_to"),
+        )
+        both = (
+            newly_closed.withColumn("__state", F.lit("closed"))
+            .unionByName(open_after.withColumn("__state", F.lit("open")))
+            .unionByName(gone_rows.withColumn("__state", F.lit("gone")))
         )
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         sizes = Observation(f"scd2_{uuid.uuid4().hex}")
@@ -199,15 +209,13 @@ class Scd2History:
             sizes,
             F.count_if(F.col("__state") == "closed").alias("closed"),
             F.count_if(F.col("__state") == "open").alias("open"),
+            F.count_if(F.col("__state") == "gone").alias("gone"),
         ).write.mode("errorifexists").partitionBy("__state").parquet(folder)
         counts = sizes.get
         new_files = []
-        for state in ("closed", "open"):
+        for state in ("closed", "open", "gone"):
             if counts[state]:
                 new_files += self.spark.read.schema(schema).parquet(f"{folder}/__state={state}").inputFiles()
-        gone_folder = f"{folder}/__state=gone"
-        gone_after.write.mode("errorifexists").parquet(gone_folder)
-        new_files += self.spark.read.schema(gone_schema).parquet(gone_folder).inputFiles()
         if self._open_rows is None:
             self._open_rows = open_rows.count()
         commits = self.table.commits()
