@@ -142,3 +142,11 @@ def test_clarity_question_same_in_dataframes_and_sql(spark, odd_dir):
     via_sql = [tuple(r) for r in spark.sql(AVG_PRICE_BY_CLARITY_SPARK_SQL).collect()]
     via_frames = [tuple(r) for r in average_price_by_clarity(gems).collect()]
     assert via_sql == via_frames and len(via_frames) > 0
+
+
+def test_money_is_strict_by_default_and_lenient_on_request(spark):
+    df = spark.createDataFrame([("$1,250.50",), ("$12,345,678.00",), ("1,25",), ("$85.00",), ("TBD",)], "p string")
+    strict = [r[0] for r in df.select(parse_money("p")).collect()]
+    lenient = [r[0] for r in df.select(parse_money("p", lenient=True)).collect()]
+    assert strict == [None, None, None, Decimal("85.00"), None]
+    assert lenient == [Decimal("1250.50"), Decimal("12345678.00"), None, Decimal("85.00"), None]

@@ -30,13 +30,21 @@ def parse_number(c: Column | str, data_type: str = "double") -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(data_type))
 
 
-def parse_money(c: Column | str, symbol: str = "$") -> Column:
+# Digits grouped by thousands separators, e.g. 1,250 or 12,345,678.50.
+GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?$"
+
+
+def parse_money(c: Column | str, symbol: str = "$", lenient: bool = False) -> Column:
     """Money text such as ``$1250.50`` or ``$ 85.00`` as ``decimal(10,2)``.
 
     Every currency symbol is removed, the rest is trimmed and must be a plain decimal number;
-    otherwise the value is NULL (this includes ``$1,250.50`` and ``TBD``).
+    otherwise the value is NULL (this includes ``$1,250.50`` and ``TBD``). With ``lenient``,
+    correctly grouped thousands separators are accepted too (``$1,250.50`` is 1250.50, while
+    ``1,25`` stays NULL).
     """
-    stripped = F.replace(_col(c), F.lit(symbol), F.lit(""))
+    stripped = F.trim(F.replace(_col(c), F.lit(symbol), F.lit("")))
+    if lenient:
+        stripped = F.when(stripped.rlike(GROUPED_NUMBER), F.replace(stripped, F.lit(","), F.lit(""))).otherwise(stripped)
     return parse_number(stripped, "decimal(10,2)")
 
 
