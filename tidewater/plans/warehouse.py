@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import parse_money, surrogate_key, text_flag
@@ -312,6 +312,21 @@ def full_moon_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_by_full_moon(built_full_moon_mart(spark, data_dir))
 
 
+def full_moon_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each sentiment among the reviews with and without the full-moon flag.
+
+    Counts are taken per (flag, sentiment) first; the shares are computed over those few rows
+    (a window per flag), so no review row is ever gathered in one place.
+    """
+    counts = built_full_moon_mart(spark, data_dir).groupBy("is_full_moon", "review_sentiment").agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+    per_flag = Window.partitionBy("is_full_moon")
+    return counts.withColumn("share", F.col("reviews") / F.sum("reviews").over(per_flag)).orderBy(
+        F.col("is_full_moon").asc_nulls_last(), F.col("review_sentiment").asc_nulls_last()
+    )
+
+
 def check_hosts_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between the built host dimension and its declared contract.
 
@@ -375,6 +390,13 @@ FULL_MOON_SENTIMENT_COUNTS_SQL = f"""
     ORDER BY is_full_moon NULLS LAST, review_sentiment NULLS LAST
 """
 
+FULL_MOON_SENTIMENT_SHARE_SQL = f"""
+    WITH counts AS ({FULL_MOON_SENTIMENT_COUNTS_SQL})
+    SELECT is_full_moon, review_sentiment, reviews,
+           reviews / sum(reviews) OVER (PARTITION BY is_full_moon) AS share
+    FROM counts
+"""
+
 STAGE_HOSTS_SQL = """
     SELECT id AS host_id, name AS host_name, is_superhost, created_at, updated_at FROM hosts
 """
