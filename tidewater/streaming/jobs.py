@@ -33,6 +33,24 @@ def read_replaced_table(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path).as_of()
 
 
+def _start(spark: SparkSession, start, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` state partitions.
+
+    Spark fixes a stateful query's partition count in its checkpoint at the first start, from
+    the session's shuffle partition setting; this sets that setting for the start call only.
+    Restarts keep the count recorded in the checkpoint whatever is passed.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -46,21 +64,23 @@ def text_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.readStream.option("lineSep", RECORD_SEPARATOR).text(landing_dir)
 
 
-def word_count_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str) -> StreamingQuery:
+def word_count_stream(
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Running word counts over landed text files, replacing the counts table every batch
     (read it with ``read_replaced_table``).
 
     The counts are state in the checkpoint (one entry per distinct word), so each batch only
-    tokenises its new files.
+    tokenises its new files. ``state_partitions`` sizes the state at the first start.
     """
     counts = count_words(words_of_records(text_records(spark, landing_dir), "value"))
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_replace_with(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start(spark, writer.start, state_partitions)
 
 
 def invoice_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -92,16 +112,19 @@ def store_totals(invoices: DataFrame) -> DataFrame:
     )
 
 
-def store_totals_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str) -> StreamingQuery:
-    """Running invoice count and sales per store, replacing the totals table every batch."""
-    return (
+def store_totals_stream(
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Running invoice count and sales per store, replacing the totals table every batch.
+    ``state_partitions`` sizes the state at the first start."""
+    writer = (
         store_totals(invoice_stream(spark, landing_dir))
         .writeStream.outputMode("complete")
         .foreachBatch(_replace_with(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start(spark, writer.start, state_partitions)
 
 
 def review_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
