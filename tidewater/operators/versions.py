@@ -12,7 +12,9 @@ version therefore reads exactly its files; no row is ever copied to make an old
 readable.
 
 The log row is written last: a write that fails part way leaves unreferenced files and no new
-version. One writer at a time is assumed.
+version. Log rows are written with ``errorifexists``, so if two writers race for the same
+version number the second one fails instead of overwriting the first; each writer keeps its
+own view of the log, so one writer at a time is the intended use.
 """
 
 from __future__ import annotations

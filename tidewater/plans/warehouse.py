@@ -16,6 +16,7 @@ where the model is materialised, write it to the ``dev`` namespace.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -260,7 +261,7 @@ def write_listings_dimension(dim: DataFrame) -> DataFrame:
     ``dev.dim_listings_cleansed__load_stats``.
     """
     spark = dim.sparkSession
-    unparsed = Observation("unparsed_prices")
+    unparsed = Observation(f"unparsed_prices_{uuid.uuid4().hex}")
     has_text = "price_str" in dim.columns
     if has_text:
         observed = dim.observe(
