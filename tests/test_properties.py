@@ -80,3 +80,20 @@ def test_surrogate_keys_are_equal_exactly_for_equal_rows(spark, rows):
     for (a, ka) in zip(rows, keys):
         for (b, kb) in zip(rows, keys):
             assert (a == b) == (ka == kb)
+
+
+# Made-up keys with NULLs and repeats on both sides.
+_keys = st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=12)
+
+
+@SETTINGS
+@given(_keys, _keys)
+def test_outer_joins_in_parts_equal_spark_outer_joins(spark, left_keys, right_keys):
+    from tidewater.operators.joins import outer_join_in_parts
+
+    left = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "lk int, lv int")
+    right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "rk int, rv int")
+    for how in ("left", "right", "full"):
+        native = left.join(right, left["lk"] == right["rk"], how).select("lk", "lv", "rk", "rv")
+        parts = outer_join_in_parts(left, right, "lk", "rk", how).select("lk", "lv", "rk", "rv")
+        assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, native.collect()), key=str), how
