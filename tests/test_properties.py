@@ -97,3 +97,32 @@ def test_outer_joins_in_parts_equal_spark_outer_joins(spark, left_keys, right_ke
         native = left.join(right, left["lk"] == right["rk"], how).select("lk", "lv", "rk", "rv")
         parts = outer_join_in_parts(left, right, "lk", "rk", how).select("lk", "lv", "rk", "rv")
         assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, native.collect()), key=str), how
+
+
+_pick_rows = st.lists(
+    st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.sampled_from(["a", "b", "B", ""])),
+              st.one_of(st.none(), st.integers(-1, 1))),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(_pick_rows)
+def test_latest_per_key_matches_sorting(spark, rows):
+    import datetime as dt
+
+    from tidewater.operators.scd import latest_per_key
+
+    base = dt.datetime(2024, 1, 1)
+    data = [(k, None if u is None else base + dt.timedelta(days=u), t1, t2) for k, u, t1, t2 in rows]
+    df = spark.createDataFrame(data, "k int, u timestamp_ntz, t1 string, t2 int")
+    got = sorted(map(tuple, latest_per_key(df, "k", "u", ["t1", "t2"]).collect()))
+
+    def order(r):
+        # Latest time first (NULL last), then each tie column ascending with NULL last.
+        return (r[1] is None, -(r[1] - base).total_seconds() if r[1] else 0, r[2] is None, r[2] or "", r[3] is None, r[3] or 0)
+
+    expected = {}
+    for r in sorted(data, key=order):
+        expected.setdefault(r[0], r)
+    assert got == sorted(expected.values())
