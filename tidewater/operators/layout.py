@@ -217,6 +217,7 @@ __all__ = [
     "files_overlapping",
     "input_bytes",
     "partitioned_write",
+    "read_skipping",
     "table_detail",
     "table_location",
     "zorder_key",
