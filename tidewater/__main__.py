@@ -25,7 +25,10 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"tidewater.{module_name}"), function_name)
-    spark = SparkSession.builder.appName(f"tidewater {args.job}").getOrCreate()
+    # A batch run needs no web UI; keep it (and its port) off.
+    spark = (
+        SparkSession.builder.appName(f"tidewater {args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
