@@ -171,3 +171,18 @@ def test_null_update_time_keeps_the_open_version(spark):
     closed, opened, _ = scd2_step(open_rows, snapshot, pd.Timestamp(2024, 2, 1).to_pydatetime(), "id", ["id", "price", "updated_at"])
     assert closed.count() == 0
     assert [(r.id, r.price) for r in opened.collect()] == [(1, "$1")]
+
+
+def test_nightly_history_applies_only_new_runs(spark, small_dir):
+    extracts = spark.read.parquet(os.path.join(small_dir, "listing_extracts.parquet"))
+    runs = snapshots.extract_runs(extracts)
+    path = fresh_path(spark, "nightly_history")
+    first = snapshots.apply_new_extract_runs(spark, extracts.filter(F.col("extracted_at") <= F.lit(runs[1])), path)
+    assert first == runs[:2]
+    assert snapshots.apply_new_extract_runs(spark, extracts, path) == runs[2:]
+    assert snapshots.apply_new_extract_runs(spark, extracts, path) == []
+    history = Scd2History(spark, path, "id", snapshots.LISTING_COLUMNS)
+    history.table = type(history.table)(spark, history.table.path)
+    schema = history.history_schema(extracts.select(*snapshots.LISTING_COLUMNS))
+    got = sorted(map(tuple, history.versions(schema).collect()), key=str)
+    assert got == sorted(map(tuple, snapshots.listings_snapshot_timestamp(spark, small_dir).collect()), key=str)

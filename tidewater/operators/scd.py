@@ -171,6 +171,22 @@ class Scd2History:
         """Every version, closed and open."""
         return self._read(self._files(self.CLOSED) + self._files(self.OPEN), schema)
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, path: str, key: str, columns: Sequence[str]) -> "Scd2History":
+        """Open the history at ``path``, starting an empty one if nothing is there."""
+        history = cls(spark, path, key, columns)
+        history.table = VersionedTable.open_or_create(spark, history.table.path)
+        return history
+
+    def applied_runs(self) -> list[datetime]:
+        """Run times already applied, oldest first (read from the history's version log)."""
+        prefix = "apply "
+        return [
+            datetime.fromisoformat(c.operation[len(prefix):])
+            for c in self.table.commits()
+            if c.operation.startswith(prefix)
+        ]
+
     def _gone(self, schema: StructType) -> DataFrame:
         """Keys whose source row disappeared, with the time their last version closed. They are
         stored as history-shaped rows holding only the key and ``valid_to``."""

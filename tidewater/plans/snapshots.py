@@ -74,6 +74,24 @@ def history_from_extracts(spark: SparkSession, extracts: DataFrame, strategy: st
     return history.versions(schema)
 
 
+def apply_new_extract_runs(spark: SparkSession, extracts: DataFrame, history_path: str, strategy: str = "timestamp") -> list[datetime]:
+    """Bring a stored listing history up to date: apply, in time order, only the extract runs
+    later than the last one it holds. This is the nightly form of the history jobs; running it
+    again with no new run does nothing. Returns the run times applied."""
+    history = Scd2History.open_or_create(spark, history_path, "id", LISTING_COLUMNS)
+    applied = history.applied_runs()
+    last = applied[-1] if applied else None
+    options = (
+        {"strategy": "timestamp", "hard_deletes": True}
+        if strategy == "timestamp"
+        else {"strategy": "check", "watched": WATCHED_COLUMNS, "hard_deletes": False}
+    )
+    new_runs = [r for r in extract_runs(extracts) if last is None or r > last]
+    for run_at in new_runs:
+        history.apply(run_snapshot(extracts, run_at), run_at, **options)
+    return new_runs
+
+
 def listings_snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full listing history versioned by ``updated_at``, closing listings that disappear."""
     return build_history(spark, data_dir, "timestamp")
