@@ -58,3 +58,16 @@ def test_compaction_is_a_new_version_with_the_same_rows(spark):
     assert len(table.files_of(table.commit_at(v))) == 1
     assert sorted(r.id for r in table.as_of(v).collect()) == sorted(r.id for r in table.as_of(v - 1).collect())
     assert table.history().first().operation == "compact"
+
+
+def test_update_rewrites_only_files_with_matching_rows(spark):
+    table = VersionedTable.create(spark, fresh_path(spark, "cow"))
+    rows = spark.createDataFrame([(i, "hot" if i < 10 else "cold") for i in range(40)], "id int, kind string")
+    table.write(rows.repartitionByRange(4, "id"), "overwrite")
+    before = set(table.latest_files())
+    assert len(before) == 4
+    table.update({"kind": F.lit("warm")}, F.col("id") < 5)
+    after = set(table.latest_files())
+    assert len(before & after) == 3 and len(after - before) == 1
+    assert table.as_of().filter(F.col("kind") == "warm").count() == 5
+    assert table.as_of(0).filter(F.col("kind") == "warm").count() == 0
