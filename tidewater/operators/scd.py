@@ -149,7 +149,7 @@ class Scd2History:
     @classmethod
     def create(cls, spark: SparkSession, path: str, key: str, columns: Sequence[str]) -> "Scd2History":
         history = cls(spark, path, key, columns)
-        VersionedTable.create(spark, history.table.path)
+        history.table = VersionedTable.create(spark, history.table.path)
         history._open_rows = 0
         return history
 

@@ -70,23 +70,17 @@ class VersionedTable:
 
     @classmethod
     def open_or_create(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """Open the table at ``path``, starting it with no versions if nothing is there."""
+        """Open the table at ``path``; with nothing there it simply has no versions yet."""
         table = cls(spark, path)
-        try:
-            table.commits()
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            table = cls.create(spark, path)
+        table.commits()
         return table
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """Start a table with no versions at a new ``path``; fails if one is there already."""
+        """Start a table with no versions at a new ``path``. Nothing is written until the first
+        commit; the first log row is written with ``errorifexists``, so a path already holding a
+        table makes that commit fail."""
         table = cls(spark, path)
-        spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{table.log_path}/commit=-1"
-        )
         table._known = []
         return table
 
@@ -96,7 +90,12 @@ class VersionedTable:
         """All versions, oldest first. The log holds one small row per version; it is read
         once and then kept up to date by this object's own commits (one writer at a time)."""
         if self._known is None:
-            rows = self._log().drop("files").collect()
+            try:
+                rows = self._log().drop("files").collect()
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
+                rows = []
             commits = [
                 Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, None, r.table_schema)
                 for r in rows
@@ -121,6 +120,8 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version, newest first: version, operation, num_rows, committed_at."""
+        if not self.commits():
+            return self.spark.createDataFrame([], "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz")
         return (
             self._log()
             .select("version", "operation", "num_rows", "committed_at")
