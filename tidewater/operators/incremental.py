@@ -47,6 +47,9 @@ class IncrementalTable:
         self.watermark = watermark
         self.columns_table = f"{table}__columns"
         self.mark_table = f"{table}__high_water"
+        # What this object last wrote (one writer at a time), so it need not read it back.
+        self._schema: StructType | None = None
+        self._mark: tuple | None = None
 
     @property
     def name(self) -> str:
@@ -71,27 +74,37 @@ class IncrementalTable:
 
     def recorded_schema(self) -> StructType:
         """The column names and types recorded when the table was last built."""
-        rows = read_catalog_table(self.spark, self.namespace, self.columns_table).orderBy("position").collect()
-        return StructType.fromDDL(", ".join(f"`{r.column_name}` {r.data_type}" for r in rows))
+        if self._schema is None:
+            rows = read_catalog_table(self.spark, self.namespace, self.columns_table).orderBy("position").collect()
+            self._schema = StructType.fromDDL(", ".join(f"`{r.column_name}` {r.data_type}" for r in rows))
+        return self._schema
 
     def _record_schema(self, schema: StructType) -> None:
         rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
         record = self.spark.createDataFrame(rows, "position int, column_name string, data_type string")
         save_table(record, self.namespace, self.columns_table)
+        self._schema = StructType.fromDDL(", ".join(f"`{n}` {t}" for _, n, t in rows))
+
+    def _stored_mark(self) -> tuple | None:
+        """(value, rows) of the recorded high-water mark, or None without one."""
+        if self._mark is None and table_exists(self.spark, self.namespace, self.mark_table):
+            row = read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]
+            self._mark = (row["value"], row["rows"])
+        return self._mark
 
     def stored_max(self, col: str):
         """Largest stored value of ``col`` (NULL for an empty table), read before a load.
 
         The watermark column is answered from the recorded mark; any other column is scanned.
         """
-        if col == self.watermark and table_exists(self.spark, self.namespace, self.mark_table):
-            return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["value"]
+        if col == self.watermark and self._stored_mark() is not None:
+            return self._stored_mark()[0]
         return self.read().agg(F.max(col)).collect()[0][0]
 
     def stored_rows(self) -> int:
         """Rows in the table: from the recorded mark when there is one."""
-        if self.watermark and table_exists(self.spark, self.namespace, self.mark_table):
-            return read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]["rows"]
+        if self.watermark and self._stored_mark() is not None:
+            return self._stored_mark()[1]
         return self.read().count()
 
     def refresh_mark(self) -> None:
@@ -104,6 +117,7 @@ class IncrementalTable:
             return
         stats = self.read().agg(F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows"))
         save_table(stats, self.namespace, self.mark_table)
+        self._mark = None
 
     def _write(self, df: DataFrame, mode: str, full: bool = False) -> None:
         """Write ``df`` and, for a watermarked table, update the mark from the write's metrics."""
@@ -115,13 +129,14 @@ class IncrementalTable:
         save_table(self._balanced(observed, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
         got = metrics.get
         value, rows = got["value"], got["rows"]
-        if mode == "append" and table_exists(self.spark, self.namespace, self.mark_table):
-            old = read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]
-            value = old["value"] if value is None else value if old["value"] is None else max(value, old["value"])
-            rows += old["rows"]
+        old = self._stored_mark() if mode == "append" else None
+        if old is not None:
+            value = old[0] if value is None else value if old[0] is None else max(value, old[0])
+            rows += old[1]
         dtype = dict(df.dtypes)[self.watermark]
         mark = self.spark.createDataFrame([(value, rows)], f"value {dtype}, rows bigint")
         save_table(mark, self.namespace, self.mark_table)
+        self._mark = (value, rows)
 
     # ------------------------------------------------------------ loads
 
