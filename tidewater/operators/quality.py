@@ -2,7 +2,8 @@
 
 A check is a DataFrame of violations: no rows means it passes. Checks are lazy, so a report can
 run many of them, and each can be stored as a table for later inspection. Every check reads its
-input once and shuffles at most once (on the checked column).
+input once; checks that group or match rows shuffle only on the checked column, after partial
+aggregation where there is one.
 """
 
 from __future__ import annotations
