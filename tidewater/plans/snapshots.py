@@ -213,6 +213,23 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price text each listing carried across extract runs (NULL as its own value), with
+    the first and last run it was seen at and in how many runs.
+
+    One aggregate picks each run's row per listing, a second groups by (listing, price); both
+    combine partially inside tasks.
+    """
+    extracts = _extracts(spark, data_dir)
+    ties = [c for c in LISTING_COLUMNS if c not in ("id", "updated_at")]
+    rows = latest_per_key(extracts.select("extracted_at", *LISTING_COLUMNS), ["extracted_at", "id"], "updated_at", ties)
+    return rows.groupBy("id", "price").agg(
+        F.min("extracted_at").alias("first_seen"),
+        F.max("extracted_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("runs"),
+    )
+
+
 LISTING_CHANGE_SUMMARY_SQL = """
     WITH runs AS (SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS r
                   FROM (SELECT DISTINCT extracted_at FROM listing_extracts)),
@@ -283,3 +300,9 @@ LISTING_PRICE_CHANGES_SQL = f"""
     WHERE runs.run_no > 1
     GROUP BY runs.extracted_at
 """
+
+LISTING_PRICE_HISTORY_SQL = f"""
+    WITH r AS ({_RUN_ROWS_SQL})
+    SELECT id, price, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen, count(*) AS runs
+    FROM r GROUP BY id, price
+"""
