@@ -24,11 +24,11 @@ def test_partition_values_keep_their_text(spark):
 
 
 def test_credit_query_reads_one_partition(spark, small_dir):
-    taxi.write_trips_by_payment(spark, small_dir)
-    q = taxi.trips_per_vendor(read_catalog_table(spark, "layout", taxi.PARTITIONED_TABLE))
+    name = taxi.write_trips_by_payment(spark, small_dir)
+    q = taxi.trips_per_vendor(read_catalog_table(spark, "layout", name))
     plan = plan_text(q)
     assert "PartitionFilters: [isnotnull(Payment_Type" in plan and "Credit" in plan
-    whole = read_catalog_table(spark, "layout", taxi.PARTITIONED_TABLE)
+    whole = read_catalog_table(spark, "layout", name)
     assert whole.count() == spark.read.parquet(os.path.join(small_dir, "taxi_trips.parquet")).count()
 
 
