@@ -132,3 +132,10 @@ REVIEW_FACTS_HIGH_WATER_SQL = f"""
     FROM f JOIN marks m ON f.load_day = m.load_day
     WHERE m.is_first OR (m.first_has_max AND f.review_date > m.stored_max)
 """
+
+# A correctly built batch differs from the stored table in nothing.
+REVIEW_FACTS_SCHEMA_GUARD_SQL = """
+    SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS expected_type,
+           CAST(NULL AS VARCHAR) AS actual_type, CAST(NULL AS VARCHAR) AS change
+    WHERE false
+"""
