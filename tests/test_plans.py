@@ -35,3 +35,11 @@ def test_review_questions_stay_in_the_jvm(spark, small_dir):
 def test_top_customers_uses_a_top_k(spark, small_dir):
     plan = plan_text(shop.top_customers_by_spend(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_backfill_reads_only_its_day_folders(spark, small_dir):
+    from tidewater.plans import facts
+
+    window = facts.review_facts_daily_backfill(spark, small_dir)
+    plan = plan_text(window)
+    assert "PartitionFilters: [isnotnull(review_date" in plan and "2024-06-01" in plan and "2024-06-08" in plan
