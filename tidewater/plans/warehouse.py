@@ -202,30 +202,37 @@ def sentiment_by_full_moon(mart: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- inputs
 
 def staged_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts of a data folder as staged (lazy; nothing is stored)."""
     return hosts_staging(read_table(spark, data_dir, "hosts"))
 
 
 def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of a data folder as staged (lazy; nothing is stored)."""
     return listings_staging(read_table(spark, data_dir, "listings"))
 
 
 def staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of a data folder as staged (lazy; nothing is stored)."""
     return reviews_staging(read_table(spark, data_dir, "reviews"))
 
 
 def built_hosts_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host dimension built from a data folder (lazy; nothing is stored)."""
     return hosts_dimension(staged_hosts(spark, data_dir))
 
 
 def built_listings_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing dimension built from a data folder (lazy; nothing is stored)."""
     return listings_dimension(staged_listings(spark, data_dir))
 
 
 def built_review_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review facts built from a data folder (lazy; nothing is stored)."""
     return review_facts(staged_reviews(spark, data_dir))
 
 
 def built_full_moon_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-moon mart built from a data folder (lazy; nothing is stored)."""
     calendar = full_moon_calendar(read_table(spark, data_dir, "full_moon_dates"))
     return full_moon_mart(built_review_facts(spark, data_dir), calendar)
 
