@@ -103,7 +103,7 @@ _days = [D(2024, 1, d) for d in range(1, 6)]
 _batches = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(_days)), st.sampled_from(_days)), min_size=1, max_size=30)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(_batches)
 def test_replay_matches_sequential_loads_on_generated_batches(spark, pairs):
     rows = [(i, day, load) for i, (day, load) in enumerate(pairs)]

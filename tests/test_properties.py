@@ -17,7 +17,7 @@ ALPHABET = (
     "éÉüÜßİΩωЖж́"
 )
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=30)
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def python_words(body: str) -> list[str]:

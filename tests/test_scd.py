@@ -140,7 +140,7 @@ _extract_rows = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(_extract_rows)
 def test_generated_runs_match_sequential_rules(spark, rows):
     records = [
