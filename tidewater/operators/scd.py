@@ -292,7 +292,12 @@ def scd3_step(dim: DataFrame, snapshot: DataFrame, run_at: datetime, key: str, c
     keys missing from the snapshot keep their values.
     """
     prev = f"previous_{col}"
-    d = dim.select(F.col(key).alias("d_key"), F.col(col).alias("d_val"), F.col(prev).alias("d_prev"), F.col("changed_at").alias("d_at"))
+    d = dim.select(
+        F.col(key).alias("d_key"),
+        F.col(col).alias("d_val"),
+        F.col(prev).alias("d_prev"),
+        F.col("changed_at").alias("d_at"),
+    )
     s = snapshot.select(F.col(key).alias("s_key"), F.col(col).alias("s_val"))
     j = d.join(s, d["d_key"] == s["s_key"], "full")
     has_d, has_s = F.col("d_key").isNotNull(), F.col("s_key").isNotNull()

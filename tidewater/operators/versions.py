@@ -121,7 +121,9 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """One row per version, newest first: version, operation, num_rows, committed_at."""
         if not self.commits():
-            return self.spark.createDataFrame([], "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz")
+            return self.spark.createDataFrame(
+                [], "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz"
+            )
         return (
             self._log()
             .select("version", "operation", "num_rows", "committed_at")

@@ -74,7 +74,9 @@ def history_from_extracts(spark: SparkSession, extracts: DataFrame, strategy: st
     return history.versions(schema)
 
 
-def apply_new_extract_runs(spark: SparkSession, extracts: DataFrame, history_path: str, strategy: str = "timestamp") -> list[datetime]:
+def apply_new_extract_runs(
+    spark: SparkSession, extracts: DataFrame, history_path: str, strategy: str = "timestamp"
+) -> list[datetime]:
     """Bring a stored listing history up to date: apply, in time order, only the extract runs
     later than the last one it holds. This is the nightly form of the history jobs; running it
     again with no new run does nothing. Returns the run times applied."""
@@ -209,7 +211,10 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return numbered.filter(F.col("run_no") > 1).join(counts, numbered["run_no"] == counts["r"], "left").select(
         "extracted_at",
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("kept", "price_changed", "price_up", "price_down")],
+        *[
+            F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+            for c in ("kept", "price_changed", "price_up", "price_down")
+        ],
     )
 
 
