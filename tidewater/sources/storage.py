@@ -2,8 +2,9 @@
 
 All writes go below one shared folder: the checkpoint directory the session names in
 ``spark.checkpoint.dir``. On a cluster that folder lives on storage every executor can reach, so
-tables written there survive lost executors and can be read by later jobs. Only a local session
-that has none gets a fresh folder of its own.
+tables written there survive lost executors and can be read by later jobs. Spark adds a
+subfolder per application, so a table replaced there was written by the same application.
+Only a local session that has none gets a fresh folder of its own.
 """
 
 from __future__ import annotations
