@@ -93,10 +93,12 @@ def test_outer_joins_in_parts_equal_spark_outer_joins(spark, left_keys, right_ke
 
     left = spark.createDataFrame([(k, i) for i, k in enumerate(left_keys)], "lk int, lv int")
     right = spark.createDataFrame([(k, i) for i, k in enumerate(right_keys)], "rk int, rv int")
-    for how in ("left", "right", "full"):
-        native = left.join(right, left["lk"] == right["rk"], how).select("lk", "lv", "rk", "rv")
-        parts = outer_join_in_parts(left, right, "lk", "rk", how).select("lk", "lv", "rk", "rv")
-        assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, native.collect()), key=str), how
+    for large in ("left", "right"):
+        for how in ("left", "right", "full"):
+            native = left.join(right, left["lk"] == right["rk"], how).select("lk", "lv", "rk", "rv")
+            parts = outer_join_in_parts(left, right, "lk", "rk", how, large).select("lk", "lv", "rk", "rv")
+            got = sorted(map(tuple, parts.collect()), key=str)
+            assert got == sorted(map(tuple, native.collect()), key=str), (how, large)
 
 
 _pick_rows = st.lists(

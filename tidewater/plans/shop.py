@@ -3,9 +3,10 @@
 Customers are the small side and one customer may hold a large share of all transactions.
 Aggregating questions sum transactions per customer before joining, so the hot customer is one
 row when it meets the customer list. Row-level joins are built so that a hot customer never
-lands in one task: inner joins let adaptive execution split skewed partitions, outer joins are
-an inner join plus anti joins against distinct keys, and semi and anti joins only look at
-distinct keys.
+lands in one task: adaptive execution splits skewed partitions of inner joins and of the
+transaction side of joins that keep every transaction; a join that must keep every customer
+adds the customers without transactions through an anti join against distinct transaction
+keys; semi and anti joins only look at distinct keys.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def join_customers(customers: DataFrame, transactions: DataFrame, how: str) -> D
         matched = customers.join(keys, customers["CustomerID"] == keys["txn_customer_id"], how)
         return matched.select(*customers.columns)
     if how in ("left", "right", "full"):
-        return outer_join_in_parts(c, t, "customer_id", "txn_customer_id", how).select(*JOINED_COLUMNS)
+        # Transactions are the large side, where one customer may hold many rows.
+        return outer_join_in_parts(c, t, "customer_id", "txn_customer_id", how, large="right").select(*JOINED_COLUMNS)
     return c.join(t, c["customer_id"] == t["txn_customer_id"], how).select(*JOINED_COLUMNS)
 
 
