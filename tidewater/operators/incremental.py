@@ -125,8 +125,12 @@ class IncrementalTable:
             save_table(self._balanced(df, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
             return
         metrics = Observation(f"mark_{uuid.uuid4().hex}")
-        observed = df.observe(metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows"))
-        save_table(self._balanced(observed, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+        # Observed after the shuffle, in the writing stage: a map stage run again after a lost
+        # executor would count its rows twice, the final stage counts each partition once.
+        observed = self._balanced(df, full).observe(
+            metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows")
+        )
+        save_table(observed, self.namespace, self.table, mode=mode, partition_by=self.partition_by)
         got = metrics.get
         value, rows = got["value"], got["rows"]
         old = self._stored_mark() if mode == "append" else None
