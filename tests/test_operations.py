@@ -95,3 +95,16 @@ def test_unparsed_prices_are_counted_while_writing(spark, odd_dir):
     texts = listings.select(F.col("id").alias("listing_id"), F.col("price").alias("price_text"))
     expected = dim.join(texts, "listing_id").filter(F.col("price").isNull() & F.col("price_text").isNotNull())
     assert stats.rows == listings.count() and stats.unparsed_prices == expected.count() > 0
+
+
+def test_freshness_age_ignores_the_session_time_zone(spark):
+    # Made-up source times on both sides of a daylight-saving change in New York.
+    at = dt.datetime(2024, 11, 4)
+    frame = spark.createDataFrame([(dt.datetime(2024, 11, 2),)], "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = check_freshness({"s": (frame, "t")}, at, 24, 168).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.age_hours == 48.0

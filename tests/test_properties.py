@@ -128,3 +128,20 @@ def test_latest_per_key_matches_sorting(spark, rows):
     for r in sorted(data, key=order):
         expected.setdefault(r[0], r)
     assert got == sorted(expected.values())
+
+
+def test_latest_pick_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tidewater.operators.scd import latest_per_key
+
+    # Made-up rows around a daylight-saving gap in New York (02:30 does not exist there).
+    rows = [(1, dt.datetime(2024, 3, 10, 2, 30), "a"), (1, dt.datetime(2024, 3, 10, 3, 30), "b")]
+    df = spark.createDataFrame(rows, "k int, u timestamp_ntz, t string")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        picked = latest_per_key(df, "k", "u", ["t"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.t for r in picked] == ["b"]

@@ -90,3 +90,21 @@ def ntz_literal(at: datetime | str) -> Column:
 def date_literal(day: date | str) -> Column:
     """A ``date`` literal."""
     return F.lit(day.isoformat() if isinstance(day, date) else str(day)).cast("date")
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 read off a timestamp's wall clock.
+
+    Built from the date, hour, minute and seconds fields, so no session time zone takes part:
+    two different ``timestamp_ntz`` values never compare equal, even inside a daylight-saving
+    gap of the session's zone.
+    """
+    c = _col(c)
+    day = F.unix_date(F.to_date(c)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )

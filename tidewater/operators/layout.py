@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import wall_clock_micros
 from tidewater.sources.catalog import qualified, read_catalog_table, save_table, set_table_location, table_location
 from tidewater.sources.storage import fresh_path
 
@@ -94,7 +95,7 @@ TEXT_SAMPLE_SIZE = 20_000
 def _sortable_number(c: Column, dtype: str) -> Column:
     """A number that orders like a numeric, date or time column."""
     if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+        return wall_clock_micros(c).cast("double")
     if dtype == "date":
         return F.unix_date(c).cast("double")
     return c.cast("double")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.functions.columns import ntz_literal
+from tidewater.functions.columns import ntz_literal, wall_clock_micros
 from tidewater.sources.catalog import read_catalog_table, save_table
 
 
@@ -236,7 +236,8 @@ def check_freshness(
     newest = parts[0]
     for p in parts[1:]:
         newest = newest.unionByName(p)
-    micros = F.timestamp_diff("MICROSECOND", F.col("newest"), at_lit)
+    # Wall-clock difference: the session time zone (and its daylight-saving shifts) plays no part.
+    micros = wall_clock_micros(at_lit) - wall_clock_micros(F.col("newest"))
     aged = newest.withColumn("age_hours", micros / 3.6e9).withColumn(
         "status",
         F.when(F.col("newest").isNull() | (F.col("age_hours") > error_after_hours), F.lit("error"))

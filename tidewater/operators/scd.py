@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.functions.columns import changed, ntz_literal
+from tidewater.functions.columns import changed, ntz_literal, wall_clock_micros
 from tidewater.operators.versions import VersionedTable
 
 def latest_per_key(
@@ -43,7 +43,7 @@ def latest_per_key(
     # Struct fields compare left to right; (is NULL, value) puts NULL last in ascending order.
     rank = F.struct(
         F.col(updated_at).isNull(),
-        (-F.unix_micros(F.col(updated_at).cast("timestamp"))),
+        (-wall_clock_micros(updated_at)),
         *[F.struct(F.col(c).isNull(), F.col(c)) for c in tie_columns],
     )
     keys = [key] if isinstance(key, str) else list(key)
