@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import parse_money, surrogate_key, text_flag
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quality import check_contract, enforce_contract
-from tidewater.sources.catalog import read_catalog_table, save_table
+from tidewater.sources.catalog import qualified, read_catalog_table, save_table
 from tidewater.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -348,10 +348,18 @@ def check_hosts_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_host_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored host dimension's columns and SQL types, in table order."""
-    dim = dim_hosts_cleansed(spark, data_dir)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(dim.schema.fields)]
-    return spark.createDataFrame(rows, "position int, col_name string, data_type string")
+    """The stored host dimension's columns and SQL types, in table order, as ``DESCRIBE TABLE``
+    reports them (the dimension is rebuilt and stored first)."""
+    dim_hosts_cleansed(spark, data_dir)
+    described = spark.sql(f"DESCRIBE TABLE {qualified(spark, 'dev', 'dim_hosts_cleansed')}")
+    # DESCRIBE lists the columns first, in order, then blank and '#' lines for partitioning.
+    rows = [
+        (r.col_name, r.data_type)
+        for r in described.collect()
+        if r.col_name and not r.col_name.startswith("#")
+    ]
+    numbered = [(i + 1, name, data_type) for i, (name, data_type) in enumerate(rows)]
+    return spark.createDataFrame(numbered, "position int, col_name string, data_type string")
 
 
 # ---------------------------------------------------------------- SQL statements of the same models
