@@ -352,12 +352,13 @@ def describe_host_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     reports them (the dimension is rebuilt and stored first)."""
     dim_hosts_cleansed(spark, data_dir)
     described = spark.sql(f"DESCRIBE TABLE {qualified(spark, 'dev', 'dim_hosts_cleansed')}")
-    # DESCRIBE lists the columns first, in order, then blank and '#' lines for partitioning.
-    rows = [
-        (r.col_name, r.data_type)
-        for r in described.collect()
-        if r.col_name and not r.col_name.startswith("#")
-    ]
+    # DESCRIBE lists the columns first, in order; a blank or '#' line starts the partitioning
+    # section, which repeats partition columns.
+    rows = []
+    for r in described.collect():
+        if not r.col_name or r.col_name.startswith("#"):
+            break
+        rows.append((r.col_name, r.data_type))
     numbered = [(i + 1, name, data_type) for i, (name, data_type) in enumerate(rows)]
     return spark.createDataFrame(numbered, "position int, col_name string, data_type string")
 
