@@ -108,3 +108,14 @@ def test_freshness_age_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.age_hours == 48.0
+
+
+def test_declared_read_refuses_a_source_that_does_not_fit(spark, scratch_dir):
+    from tidewater.sources.tables import SourceSchemaError, read_declared
+
+    # A made-up hosts file that lacks the updated_at column.
+    spark.createDataFrame([(1, "n", "t", dt.datetime(2024, 1, 1))],
+                          "id bigint, name string, is_superhost string, created_at timestamp_ntz") \
+        .write.parquet(os.path.join(scratch_dir, "hosts.parquet"))
+    with pytest.raises(SourceSchemaError):
+        read_declared(spark, scratch_dir, "hosts")

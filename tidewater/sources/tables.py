@@ -8,6 +8,7 @@ which cannot infer a schema, use them as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Declared column names and types of the raw rental sources.
 HOSTS_SCHEMA = (
@@ -61,6 +62,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+class SourceSchemaError(ValueError):
+    """Raised when a source file's columns do not fit the declared schema."""
+
+
 def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table read with its declared schema; a file that does not fit fails the read."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One input table read with its declared schema.
+
+    The file's own schema (from its footers) is compared first: a declared column that is
+    missing or stored with another type fails the load instead of turning into NULLs.
+    """
+    path = table_path(data_dir, name)
+    declared = StructType.fromDDL(RAW_SCHEMAS[name])
+    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    problems = [
+        f"{f.name}: declared {f.dataType.simpleString()}, stored "
+        f"{stored[f.name.lower()].simpleString() if f.name.lower() in stored else 'nothing'}"
+        for f in declared.fields
+        if stored.get(f.name.lower()) != f.dataType
+    ]
+    if problems:
+        raise SourceSchemaError(f"{path} does not fit its declared schema: {problems}")
+    return spark.read.schema(declared).parquet(path)
