@@ -150,3 +150,16 @@ def test_money_is_strict_by_default_and_lenient_on_request(spark):
     lenient = [r[0] for r in df.select(parse_money("p", lenient=True)).collect()]
     assert strict == [None, None, None, Decimal("85.00"), None]
     assert lenient == [Decimal("1250.50"), Decimal("12345678.00"), None, Decimal("85.00"), None]
+
+
+def test_generic_check_report_grades_each_check(spark):
+    from tidewater.operators.quality import Check, check_not_null, check_report
+
+    df = spark.createDataFrame([(1, None), (2, "x"), (3, None)], "k int, v string")
+    report = check_report([
+        Check("v_not_null", check_not_null(df, "v")),
+        Check("k_not_null", check_not_null(df, "k")),
+        Check("v_not_null_warn", check_not_null(df, "v"), "warn"),
+    ])
+    got = {r.check_name: (r.failures, r.status) for r in report.collect()}
+    assert got == {"v_not_null": (2, "error"), "k_not_null": (0, "pass"), "v_not_null_warn": (2, "warn")}
