@@ -43,3 +43,18 @@ def test_backfill_reads_only_its_day_folders(spark, small_dir):
     window = facts.review_facts_daily_backfill(spark, small_dir)
     plan = plan_text(window)
     assert "PartitionFilters: [isnotnull(review_date" in plan and "2024-06-01" in plan and "2024-06-08" in plan
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from tidewater.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    with_hint = big.join(broadcast_if_small(small, max_rows=100), "k")
+    assert "BroadcastHashJoin" in plan_text(with_hint)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        without = big.join(broadcast_if_small(spark.range(500).withColumnRenamed("id", "k"), max_rows=100), "k")
+        assert "BroadcastHashJoin" not in plan_text(without)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
