@@ -66,3 +66,13 @@ def test_skipping_read_opens_fewer_files_and_keeps_the_answer(spark, small_dir):
     assert len(skipped.inputFiles()) < 8
     want = sorted(map(tuple, taxi.trips_per_vendor(trips).collect()), key=str)
     assert sorted(map(tuple, taxi.trips_per_vendor(skipped).collect()), key=str) == want
+
+
+def test_skipping_read_with_no_matching_file_is_empty(spark, small_dir):
+    from tidewater.operators.layout import read_skipping
+
+    trips = spark.read.parquet(os.path.join(small_dir, "taxi_trips.parquet"))
+    location = fresh_path(spark, "skip_none")
+    zorder_rewrite(trips, location, ["Payment_Type", "pickup_at"], 4)
+    empty = read_skipping(spark, location, trips.schema, "Payment_Type", "zzz-none", "zzz-none")
+    assert empty.count() == 0 and empty.schema == trips.schema
