@@ -57,8 +57,8 @@ class Commit:
 class VersionedTable:
     """A table kept as a sequence of versions below ``path``.
 
-    ``VersionedTable.create`` starts a new table with an empty log; the constructor opens an
-    existing one.
+    ``VersionedTable.create`` starts a new table (nothing is written before its first commit);
+    the constructor and ``open_or_create`` open an existing one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -174,7 +174,8 @@ class VersionedTable:
         return self._read(self.commit_at(version))
 
     def as_of_timestamp(self, at: datetime) -> DataFrame:
-        """The rows of the last version committed at or before ``at``."""
+        """The rows of the last version committed at or before ``at`` (a UTC time without zone,
+        like the recorded commit times)."""
         eligible = [c for c in self.commits() if c.committed_at <= at]
         if not eligible:
             raise VersionError(f"{self.path} has no version committed at or before {at}")
