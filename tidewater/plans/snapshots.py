@@ -8,6 +8,8 @@ the driver.
 
 from __future__ import annotations
 
+import hashlib
+
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import changed, parse_money
 from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step
 from tidewater.operators.versions import VersionedTable
-from tidewater.sources.storage import fresh_path
+from tidewater.sources.storage import fresh_path, lake_path
 from tidewater.sources.tables import read_table
 
 LISTING_COLUMNS = (
@@ -104,14 +106,26 @@ def listings_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_history(spark, data_dir, "check")
 
 
+def stored_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamp-based listing history of a data folder as stored, brought up to date with
+    any extract run it has not seen (the first call applies them all)."""
+    key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    path = lake_path(spark, "history", f"listings_timestamp_{key}")
+    extracts = _extracts(spark, data_dir)
+    apply_new_extract_runs(spark, extracts, path, "timestamp")
+    history = Scd2History.open_or_create(spark, path, "id", LISTING_COLUMNS)
+    return history.versions(history.history_schema(extracts.select(*LISTING_COLUMNS)))
+
+
 def listings_snapshot_as_of(spark: SparkSession, data_dir: str, at: datetime = AS_OF) -> DataFrame:
-    """Listings as they were at ``at``, from the timestamp-based history."""
-    return as_of(build_history(spark, data_dir, "timestamp"), at).select(*LISTING_COLUMNS)
+    """Listings as they were at ``at``, read from the stored timestamp-based history."""
+    return as_of(stored_listing_history(spark, data_dir), at).select(*LISTING_COLUMNS)
 
 
 def listings_snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings whose latest version is still open after the last run."""
-    return current(build_history(spark, data_dir, "timestamp")).select(*LISTING_COLUMNS, "valid_from")
+    """Listings whose latest version is still open after the last run, from the stored
+    timestamp-based history."""
+    return current(stored_listing_history(spark, data_dir)).select(*LISTING_COLUMNS, "valid_from")
 
 
 def _apply_runs(spark: SparkSession, data_dir: str, name: str, step) -> DataFrame:
