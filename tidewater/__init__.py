@@ -10,7 +10,9 @@ The package is organised by what the code touches:
 - ``streaming``: Structured Streaming jobs that keep tables current as files land.
 
 Every job is a function that takes a ``SparkSession`` (and paths or DataFrames) and returns a
-DataFrame; nothing is collected to the driver except scalars, schema metadata and run lists.
+DataFrame. No table rows are collected to the driver; only results of bounded size are:
+scalars and counts, schemas, run times, version logs and file lists, quantile edges and a
+fixed-size sample for clustering.
 """
 
 __version__ = "0.1.0"
