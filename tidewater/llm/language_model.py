@@ -1,6 +1,6 @@
 """A hidden Markov language model trained on the corpus and the exact likelihood of every text under it.
 
-The vocabulary is never held in one place. Documents are coded in blocks of about a million tokens, each
+The vocabulary is never held in one place, and words are told apart by 64-bit hashes. Documents are coded in blocks of about a million tokens, each
 with a word list of its own; word counts over the whole corpus are joined to those lists. The latent
 states emit word classes, of which there is a fixed number. Within its class a word has its share of the
 class's training tokens. Baum-Welch counts are added up in the tasks and summed by Spark, so that the
@@ -9,7 +9,6 @@ driver reads one number per state and class in each pass.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tidewater.llm.documents import fold_of, read_documents
 from tidewater.llm.storing import in_slices, stored
@@ -29,17 +29,20 @@ STRETCH = 128
 # The token that ends every text. No word is empty, so it needs no other mark.
 END = b""
 
-BLOCK_SCHEMA = """block string, doc_ids array<bigint>, held_out array<boolean>, ends array<int>, tokens binary,
-    words array<binary>, classes array<int>, trained array<int>"""
+BLOCK_SCHEMA = """block bigint, doc_ids array<bigint>, held_out array<boolean>, ends array<int>, tokens binary,
+    words array<bigint>, trained array<int>"""
 
 
-def class_of(word: bytes, classes: int) -> int:
-    """Class 0 is the end of a text, the last one holds rare and unknown words, a hash deals out the rest."""
-    return 1 + zlib.crc32(word) % (classes - 2) if word else 0
+def classes_of(words: np.ndarray, classes: int) -> np.ndarray:
+    """Class 0 is the end of a text, the last one holds rare and unknown words, the hash deals out the rest."""
+    return np.where(words == 0, 0, 1 + words.view("u8") % np.uint64(classes - 2)).astype("i4")
 
 
-def code_blocks(docs: DataFrame, classes: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Texts as numbers: blocks of documents with their word list and its counts in training texts."""
+def code_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Texts as numbers: blocks of documents with their word list and its counts in training texts.
+
+    Words are listed by a 64-bit hash, 0 for the end of a text.
+    """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
@@ -51,17 +54,17 @@ def code_blocks(docs: DataFrame, classes: int, block_tokens: int = BLOCK_TOKENS)
             coded = np.concatenate(tokens)
             lengths = np.diff([0, *ends])
             trained = np.bincount(coded[np.repeat(~np.array(held), lengths)], minlength=len(index))
-            words = list(index)
-            row = [f"{TaskContext.get().partitionId()}-{done}", ids, held, ends, coded.tobytes(), words,
-                   [class_of(w, classes) for w in words], trained.astype("i4")]
+            words = np.fromiter((xxh3_64_intdigest(w) if w else 0 for w in index), "u8", len(index)).view("i8")
+            row = [(TaskContext.get().partitionId() << 32) + done, ids, held, ends, coded.tobytes(), words,
+                   trained.astype("i4")]
             done += 1
             index, ids, held, ends, tokens = defaultdict(int), [], [], [], []
             index.default_factory = index.__len__
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names)
 
-        names = ["block", "doc_ids", "held_out", "ends", "tokens", "words", "classes", "trained"]
-        kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
-                 pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        names = ["block", "doc_ids", "held_out", "ends", "tokens", "words", "trained"]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
+                 pa.list_(pa.int64()), pa.list_(pa.int32())]
         for batch in in_slices(batches):
             rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "held_out")))
             for doc_id, text, out in rows:
@@ -140,14 +143,14 @@ class HiddenMarkovModel:
             scales.append(now.sum(axis=1, keepdims=True))
             ahead.append(now / scales[-1])
         moves, shares, seen = np.zeros((states, states)), [], []
-        behind = np.ones((live[-1], states))
+        behind = np.ones((live[-1], states), self.emits.dtype)
         for t in range(len(live) - 1, -1, -1):
             n = live[t]
             if t + 1 < len(live):
                 m = live[t + 1]
                 weighted = likely[t + 1] * behind / scales[t + 1]
                 moves += ahead[t][:m].T @ weighted
-                behind = np.ones((n, states))
+                behind = np.ones((n, states), self.emits.dtype)
                 behind[:m] = weighted @ self.moves.T
             shares.append(ahead[t] * behind)
             seen.append(classes[starts[:n] + t])
@@ -182,7 +185,7 @@ def training_stretches(ends: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarr
     return starts, np.minimum(STRETCH, np.repeat(lasts, pieces) - starts)
 
 
-def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int = CLASSES) -> DataFrame:
+def score_texts(docs: DataFrame, states: int = 8, passes: int = 4, classes: int = CLASSES) -> DataFrame:
     """Train on the rows of ``docs`` whose ``held_out`` is false, then score every whole text.
 
     Texts are lower-cased (A-Z) and split at white space, and each closes with an end token. ``score`` is
@@ -194,33 +197,37 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
     ``text`` and ``held_out`` are not kept; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    blocks = stored(code_blocks(docs, classes), "coded_texts")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "classes", "trained")).alias("at", "entry"))
-    entries = entries.select("block", "at", "entry.*")
-    counts = stored(entries.groupBy("words", "classes").agg(F.sum("trained").alias("count")), "word_counts")
+    blocks = stored(code_blocks(docs), "coded_texts")
+    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "entry"))
+    entries = entries.select("block", "at", F.col("entry.words").alias("word"), "entry.trained")
+    counts = stored(entries.groupBy("word").agg(F.sum("trained").alias("count")), "word_counts")
+    # The same classes as ``classes_of``: the remainder of the hash as an unsigned number.
+    high, low, parts = F.shiftrightunsigned("word", 32), F.col("word").bitwiseAND(0xFFFFFFFF), classes - 2
+    dealt = 1 + (high % parts * (2**32 % parts) + low) % parts
     per_class = np.zeros(classes)
     totals = dict.fromkeys(("tokens", "words", "once", "twice"), 0)
-    for row in counts.groupBy("classes").agg(
+    for row in counts.groupBy(F.when(F.col("word") == 0, 0).otherwise(dealt).cast("int").alias("class")).agg(
         F.sum("count").alias("tokens"), F.count_if(F.col("count") > 0).alias("words"),
-        F.count_if((F.col("count") == 1) & (F.col("classes") > 0)).alias("once"),
-        F.count_if((F.col("count") == 2) & (F.col("classes") > 0)).alias("twice"),
+        F.count_if((F.col("count") == 1) & (F.col("word") != 0)).alias("once"),
+        F.count_if((F.col("count") == 2) & (F.col("word") != 0)).alias("twice"),
     ).collect():
-        per_class[row["classes"]] = row["tokens"] - row["once"]
+        per_class[row["class"]] = row["tokens"] - row["once"]
         for name in totals:
             totals[name] += row[name]
     vocabulary = Vocabulary(**totals, per_class=per_class)
     known = (
-        entries.select("block", "at", "words").join(counts.select("words", "count"), "words")
+        entries.select("block", "at", "word").join(counts, "word")
         .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "count"))).alias("counts"))
         .select("block", F.col("counts.count").alias("counts"))
     )
-    coded = stored(blocks.drop("words", "trained").join(known, "block"), "counted_texts")
+    coded = stored(blocks.drop("trained").join(known, "block"), "counted_texts")
 
     def read(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
-                numbers = {c: row[c].values.to_numpy(zero_copy_only=False) for c in ("held_out", "ends", "classes", "counts")}
+                numbers = {c: row[c].values.to_numpy(zero_copy_only=False) for c in ("held_out", "ends", "words", "counts")}
+                numbers["classes"] = classes_of(numbers["words"], classes)
                 tokens = np.frombuffer(row["tokens"].as_buffer(), "i4")
                 rare = np.where(numbers["counts"] <= 1, classes - 1, numbers["classes"])
                 rare[(numbers["classes"] == 0)] = 0
@@ -229,12 +236,15 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
     weights = np.append(per_class[:-1], totals["once"])
     model = HiddenMarkovModel.untrained(states, weights)
     for _ in range(passes if totals["tokens"] else 0):
-        def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+        # Counts do not need more than single precision, which halves the time of a pass.
+        quick = HiddenMarkovModel(model.start.astype("f4"), model.moves.astype("f4"), model.emits.astype("f4"))
+
+        def expect(batches: Iterator[pa.RecordBatch], model=quick) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + states * classes)
             for _, numbers, tokens, of_word in read(batches):
                 starts, lengths = training_stretches(numbers["ends"], numbers["held_out"])
-                if len(starts):
-                    total += model.expected_counts(of_word[tokens], starts, lengths)
+                for i in range(0, len(starts), 512):
+                    total += model.expected_counts(of_word[tokens], starts[i:i + 512], lengths[i:i + 512])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["at", "value"])
 
