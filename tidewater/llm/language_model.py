@@ -79,7 +79,8 @@ def code_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         if ids:
             yield block()
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "held_out")
+    held_out = F.coalesce("held_out", F.lit(False)).alias("held_out")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), held_out)
     return rows.mapInArrow(code, BLOCK_SCHEMA)
 
 
@@ -186,7 +187,7 @@ def training_stretches(ends: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarr
 
 
 def score_texts(docs: DataFrame, states: int = 8, passes: int = 4, classes: int = CLASSES) -> DataFrame:
-    """Train on the rows of ``docs`` whose ``held_out`` is false, then score every whole text.
+    """Train on the rows of ``docs`` whose ``held_out`` is false or NULL, then score every whole text.
 
     Texts are lower-cased (A-Z) and split at white space, and each closes with an end token. ``score`` is
     the log10 probability of a text under the model, with all unknown words as one event. ``base_score``

@@ -103,7 +103,8 @@ def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) ->
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One number per band of a signature; the band itself is part of it."""
-    registers = np.ascontiguousarray(signatures).view("u8").reshape(len(signatures), bands, -1)
+    registers = np.ascontiguousarray(signatures).view("u8").reshape(
+        len(signatures), bands, signatures.shape[1] // bands)
     keys = np.tile(np.arange(bands, dtype="u8"), (len(signatures), 1))
     for i in range(registers.shape[2]):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])

@@ -61,7 +61,7 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
         found = fill_greedily(ends, smallest_capacity(ends, parts, first, last), first, last)
         return found + [last] * (parts - len(found))
 
-    return cut(0, len(sizes), shards)
+    return [*cut(0, len(sizes), shards)[:-1], len(sizes)]
 
 
 def shard_documents(docs: DataFrame, shards: int, units: int = UNITS) -> DataFrame:

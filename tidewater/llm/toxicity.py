@@ -39,9 +39,11 @@ class Features:
 
     def __init__(self, buckets: int, chosen: frozenset[int] | None = None):
         self.buckets, self.chosen, self.memo = buckets, chosen, {}
+        # Words have about twenty features each, of which few are chosen.
+        self.most = 300_000 if chosen is not None else 50_000
 
     def of(self, text: str | None) -> set[int]:
-        if len(self.memo) > 300_000:
+        if len(self.memo) > self.most:
             self.memo.clear()
         found: set[int] = set()
         for word in set(LETTERS.findall((text or "").lower())):
