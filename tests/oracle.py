@@ -13,9 +13,9 @@ def normalise(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(f"{v:.10g}")
     if isinstance(v, (list, tuple)):
         return tuple(normalise(x) for x in v)
     if hasattr(v, "isoformat") and not isinstance(v, str):

@@ -111,11 +111,9 @@ def test_replay_matches_sequential_loads_on_generated_batches(spark, pairs):
     assert got == sequential_high_water(rows)
 
 
-def test_mark_can_be_rebuilt_from_the_data(spark):
+def test_lost_mark_is_rebuilt_from_the_data(spark):
     table = IncrementalTable(spark, "dev", "mark_repair", watermark="day")
     table.rebuild(_rows(spark, [(1, D(2024, 1, 1), None)]))
     # A load whose mark update was lost: rows appended without the mark.
     spark.createDataFrame([(2, D(2024, 1, 9), None)], SCHEMA).write.insertInto(table.name)
-    assert table.stored_max("day") == D(2024, 1, 1)
-    table.refresh_mark()
     assert table.stored_max("day") == D(2024, 1, 9) and table.stored_rows() == 2

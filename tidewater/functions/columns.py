@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent,
-# no thousands separator.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# no thousands separator. It ends in \z because $ also matches before a final line break.
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def parse_number(c: Column | str, data_type: str = "double") -> Column:
 
 
 # Digits grouped by thousands separators, e.g. 1,250 or 12,345,678.50.
-GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?$"
+GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]*)?\z"
 
 
 def parse_money(c: Column | str, symbol: str = "$", lenient: bool = False) -> Column:

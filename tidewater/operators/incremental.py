@@ -86,8 +86,19 @@ class IncrementalTable:
         self._schema = StructType.fromDDL(", ".join(f"`{n}` {t}" for _, n, t in rows))
 
     def _stored_mark(self) -> tuple | None:
-        """(value, rows) of the recorded high-water mark, or None without one."""
-        if self._mark is None and table_exists(self.spark, self.namespace, self.mark_table):
+        """(value, rows) of the recorded high-water mark, or None without one.
+
+        The mark is written after the rows. If a job died in between or another one appended, the
+        table holds more rows than the mark says and the mark is worked out anew. Counting rows reads
+        only the files' footers.
+        """
+        if not self.watermark or not table_exists(self.spark, self.namespace, self.mark_table):
+            return None
+        if self._mark is None:
+            row = read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]
+            self._mark = (row["value"], row["rows"])
+        if self._mark[1] != read_catalog_table(self.spark, self.namespace, self.table).count():
+            self.refresh_mark()
             row = read_catalog_table(self.spark, self.namespace, self.mark_table).collect()[0]
             self._mark = (row["value"], row["rows"])
         return self._mark
@@ -130,10 +141,10 @@ class IncrementalTable:
         observed = self._balanced(df, full).observe(
             metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows")
         )
+        old = self._stored_mark() if mode == "append" else None
         save_table(observed, self.namespace, self.table, mode=mode, partition_by=self.partition_by)
         got = metrics.get
         value, rows = got["value"], got["rows"]
-        old = self._stored_mark() if mode == "append" else None
         if old is not None:
             value = old[0] if value is None else value if old[0] is None else max(value, old[0])
             rows += old[1]

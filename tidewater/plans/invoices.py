@@ -32,6 +32,40 @@ def invoice_lines(invoices: DataFrame) -> DataFrame:
     return exploded.select(*HEADER_COLUMNS, *ADDRESS_COLUMNS, *[F.col(f"item.{c}").alias(c) for c in ITEM_COLUMNS])
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two items sold on one invoice: on how many, and how much more often than by chance.
+
+    ``lift`` is 1 if the two items meet as often as independent ones would. Replayed invoices count
+    once. Pairs are made within an invoice, so their number follows the invoices' lengths.
+    """
+    invoices = read_table(spark, data_dir, "invoices").distinct().select(
+        F.array_distinct(F.filter("InvoiceLineItems.ItemCode", lambda code: code.isNotNull())).alias("items"))
+    total = invoices.count()
+    held = invoices.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    pairs = (
+        invoices.select("items", F.explode("items").alias("item_a"))
+        .select("item_a", F.explode("items").alias("item_b")).filter("item_a < item_b")
+        .groupBy("item_a", "item_b").agg(F.count("*").alias("invoices"))
+    )
+    return (
+        pairs.join(held.select(F.col("item").alias("item_a"), F.col("n").alias("a")), "item_a")
+        .join(held.select(F.col("item").alias("item_b"), F.col("n").alias("b")), "item_b")
+        .select("item_a", "item_b", "invoices",
+                (F.col("invoices").cast("double") * total / (F.col("a").cast("double") * F.col("b"))).alias("lift"))
+    )
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+    WITH sold AS (SELECT row_number() OVER () AS n, InvoiceLineItems AS lines FROM (SELECT DISTINCT * FROM invoices)),
+         items AS (SELECT DISTINCT n, line.ItemCode AS item FROM (SELECT n, unnest(lines) AS line FROM sold)
+                   WHERE line.ItemCode IS NOT NULL),
+         held AS (SELECT item, count(*) AS n FROM items GROUP BY item)
+    SELECT a.item, b.item, count(*), count(*)::DOUBLE * (SELECT count(*) FROM sold) / (any_value(x.n) * any_value(y.n))
+    FROM items a JOIN items b ON a.n = b.n AND a.item < b.item
+    JOIN held x ON x.item = a.item JOIN held y ON y.item = b.item GROUP BY a.item, b.item
+"""
+
+
 def invoice_lines_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all invoices in one batch run and replace the stored line table."""
     save_table(invoice_lines(read_table(spark, data_dir, "invoices")), "dev", "invoice_line_items")

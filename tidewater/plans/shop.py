@@ -133,6 +133,41 @@ def sql_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CUSTOMERS = 10
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in that month and the ones after.
+
+    A customer belongs to the month of their earliest sign-up date. Transactions are reduced to one row
+    per customer and month before the join.
+    """
+    customers, transactions = _sides(spark, data_dir)
+    members = (
+        customers.filter("CustomerID IS NOT NULL").groupBy("CustomerID")
+        .agg(F.trunc(F.min("SignupDate"), "month").alias("cohort_month")).filter("cohort_month IS NOT NULL")
+    )
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = transactions.select("CustomerID", F.trunc("TransactionTime", "month").alias("month")).distinct()
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    return (
+        months.join(members, "CustomerID").withColumn("month_number", since).filter("month_number >= 0")
+        .groupBy("cohort_month", "month_number").agg(F.count("*").alias("active_customers"))
+        .join(sizes, "cohort_month")
+        .select("cohort_month", "month_number", "active_customers", "cohort_size",
+                (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+    WITH members AS (SELECT CustomerID, date_trunc('month', min(SignupDate))::DATE AS cohort_month
+                     FROM store_customers WHERE CustomerID IS NOT NULL GROUP BY 1 HAVING min(SignupDate) IS NOT NULL),
+         sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY 1),
+         active AS (SELECT cohort_month, date_diff('month', cohort_month, TransactionTime::DATE)::INT AS month_number,
+                           count(DISTINCT CustomerID) AS active_customers
+                    FROM members JOIN store_transactions USING (CustomerID) GROUP BY 1, 2)
+    SELECT cohort_month, month_number, active_customers, cohort_size, active_customers / cohort_size
+    FROM active JOIN sizes USING (cohort_month) WHERE month_number >= 0
+"""
+
+
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the largest total amount, ties to the smaller id.
 

@@ -325,3 +325,37 @@ LISTING_PRICE_HISTORY_SQL = f"""
     SELECT id, price, min(extracted_at) AS first_seen, max(extracted_at) AS last_seen, count(*) AS runs
     FROM r GROUP BY id, price
 """
+
+
+def host_superhost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that became or ceased to be superhosts between two loads of the hosts source.
+
+    A host's flag in a load is that of its rows updated last. If these disagree or hold other text
+    than ``t`` and ``f``, the load says nothing about the host. The history of known flags is stored;
+    each one that differs from the one before is a change.
+    """
+    flag = F.when(F.col("is_superhost") == "t", 1).when(F.col("is_superhost") == "f", 0).otherwise(-1)
+    latest = (
+        read_table(spark, data_dir, "host_extracts").groupBy("id", "extracted_at", "updated_at")
+        .agg(F.min(flag).alias("low"), F.max(flag).alias("high"))
+        .groupBy("id", "extracted_at").agg(F.max(F.struct("updated_at", "low", "high")).alias("last"))
+    )
+    path = fresh_path(spark, "host_flags")
+    latest.filter("last.low = last.high AND last.low >= 0").select(
+        F.col("id").alias("host_id"), "extracted_at", (F.col("last.low") == 1).alias("is_superhost")
+    ).write.parquet(path)
+    before = F.lag("is_superhost").over(Window.partitionBy("host_id").orderBy("extracted_at"))
+    return (
+        spark.read.parquet(path).withColumn("was_superhost", before).filter("was_superhost <> is_superhost")
+        .select("host_id", F.col("extracted_at").alias("changed_at"), "was_superhost", "is_superhost")
+    )
+
+
+HOST_SUPERHOST_CHANGES_SQL = """
+    WITH latest AS (SELECT id, extracted_at, is_superhost FROM host_extracts
+                    QUALIFY rank() OVER (PARTITION BY id, extracted_at ORDER BY updated_at DESC NULLS LAST) = 1),
+         flags AS (SELECT id, extracted_at, min(is_superhost) = 't' AS flag FROM latest GROUP BY ALL
+                   HAVING count(*) = count(*) FILTER (is_superhost IN ('t', 'f')) AND min(is_superhost) = max(is_superhost))
+    SELECT id, extracted_at, lag(flag) OVER w AS was, flag FROM flags
+    WINDOW w AS (PARTITION BY id ORDER BY extracted_at) QUALIFY was <> flag
+"""

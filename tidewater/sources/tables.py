@@ -70,7 +70,8 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table read with its declared schema.
 
     The file's own schema (from its footers) is compared first: a declared column that is
-    missing or stored with another type fails the load instead of turning into NULLs.
+    missing or stored with another type fails the load instead of turning into NULLs, and so does
+    a stored column that is not declared instead of being left out.
     """
     path = table_path(data_dir, name)
     declared = StructType.fromDDL(RAW_SCHEMAS[name])
@@ -81,6 +82,8 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         for f in declared.fields
         if stored.get(f.name.lower()) != f.dataType
     ]
+    names = {f.name.lower() for f in declared.fields}
+    problems += [f"{name}: not declared" for name in stored if name not in names]
     if problems:
         raise SourceSchemaError(f"{path} does not fit its declared schema: {problems}")
     return spark.read.schema(declared).parquet(path)
