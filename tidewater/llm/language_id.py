@@ -15,7 +15,7 @@ from tidewater.llm.storing import in_slices
 
 UNDETERMINED = "und"
 MAX_LABELLED = 20_000
-MAX_ENTRIES = 200_000
+MAX_ENTRIES = 50_000
 LONGEST_RUN = 5
 LETTERS = re.compile(r"[^\W\d_]+")
 
