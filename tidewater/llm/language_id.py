@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +30,34 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: dict[str, list[int]]):
         self.languages = languages
-        self.known = {x: np.array(n, float) for x, n in counts.items()}
-        kinds: dict[int, list] = {}
-        for x, n in self.known.items():
-            kinds.setdefault(0 if x[0] == "=" else len(x), []).append(n)
-        self.totals = {kind: np.sum(n, axis=0) + len(n) / 2 for kind, n in kinds.items()}
+        self.rows = {key: i for i, key in enumerate(counts)}
+        seen = np.array(list(counts.values()), float).reshape(len(counts), len(languages))
+        kinds = np.array([0 if key[0] == "=" else len(key) for key in counts])
+        # Log frequency among the words or among the runs of the same length; the last row is for no match.
+        self.logs = np.zeros((len(counts) + 1, len(languages)))
+        for kind in set(kinds.tolist()):
+            mine = np.flatnonzero(kinds == kind)
+            self.logs[mine] = np.log((seen[mine] + 0.5) / (seen[mine].sum(axis=0) + len(mine) / 2))
         self.memo: dict[str, int] = {}
         self.scores = np.zeros((0, len(languages)))
 
-    def _log_share(self, key: str, kind: int) -> np.ndarray:
-        return np.log((self.known[key] + 0.5) / self.totals[kind])
-
-    def score_word(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, or the mean one of its longest known runs."""
-        if "=" + word in self.known:
-            return self._log_share("=" + word, 0)
+    def evidence(self, word: str) -> list[int]:
+        """The row of a known word, or those of the longest known runs of an unknown one."""
+        if (row := self.rows.get("=" + word)) is not None:
+            return [row]
         padded = f" {word} "
         for n in range(min(LONGEST_RUN, len(padded)), 0, -1):
-            runs = [padded[i:i + n] for i in range(len(padded) - n + 1)]
-            if found := [self._log_share(x, n) for x in runs if x in self.known]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+            runs = (padded[i:i + n] for i in range(len(padded) - n + 1))
+            if found := [self.rows[x] for x in runs if x in self.rows]:
+                return found
+        return [len(self.rows)]
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Mean log frequency of each word's evidence in each language."""
+        found = [self.evidence(w) for w in words]
+        sizes = np.array([len(x) for x in found])
+        rows = np.fromiter(chain.from_iterable(found), int, sizes.sum())
+        return np.add.reduceat(self.logs[rows], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability for each text."""
@@ -57,9 +65,9 @@ class LanguageModel:
             self.memo, self.scores = {}, self.scores[:0]
         split = [LETTERS.findall((x or "").lower()) for x in texts]
         new = list({w for words in split for w in words if w not in self.memo})
-        if new:
+        if new and self.languages:
             self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new))))
-            self.scores = np.concatenate([self.scores, [self.score_word(w) for w in new]])
+            self.scores = np.concatenate([self.scores, self.score_words(new)])
         found = []
         for words in split:
             if not words or not self.languages:

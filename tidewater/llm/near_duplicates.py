@@ -177,7 +177,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     """Give each document its class: ``class_id`` is the smallest ``doc_id`` in the class.
 
     Two documents are in one class if their texts are equal or if a chain of texts leads from one to the
-    other, each similar to the next by at least ``least``. Equal texts are one node of that graph,
+    other, each similar to the next by at least ``least``. Links are sought through the hubs of each bucket
+    (see ``candidate_pairs``), so in a large bucket two texts that are unlike all its hubs can be missed.
+    Equal texts are one node of that graph,
     however many there are. ``node`` is the digest of the text and ``copies`` counts the documents of
     the class. All rows of a class share a ``root``, the smallest digest in it.
 
