@@ -1,17 +1,20 @@
 """Toxicity of texts by a linear classifier over character runs, scaled by naive Bayes ratios.
 
-A feature is a run of three to five characters inside a word, hashed to a fixed number of buckets. It
-counts once per text. Its value is the log ratio of its shares in toxic and in other texts; a logistic
-regression over these values then weighs them.
+A feature is a run of three to six characters inside a word, hashed to a fixed number of buckets. Its
+value is how often it occurs in a hundred words, times the log ratio of that rate in toxic and in other
+texts; a logistic regression over these values then weighs them. Rates and not mere presence tell a text
+that insults throughout from a long one in which a rare run turns up by chance. Repeats of one word count
+less and less, so that a text of few words said over and over is not judged by a single one.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -24,49 +27,70 @@ from tidewater.sources.tables import read_table
 
 BUCKETS = 1 << 20
 MAX_LABELLED = 20_000
-MAX_FEATURES = 20_000
+MAX_FEATURES = 5_000
+# Lengths of the shortest and the longest run.
+RUNS = (3, 6)
+DAMPING_WORDS = 20
+REMEMBERED_WORDS = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def word_features(word: str, buckets: int) -> frozenset[int]:
-    padded = f" {word} ".encode("utf-32-le")
-    return frozenset(
-        zlib.crc32(padded[i:i + 4 * n]) % buckets for n in (3, 4, 5) for i in range(0, len(padded) - 4 * n + 1, 4))
+def character_runs(words: list[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all words, and for each the place of its word; runs may take in a word's edges."""
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype("u8")
+    edges = np.cumsum(codes == 32)
+    features, places = [], []
+    hashed = codes
+    for n in range(2, RUNS[1] + 1):
+        hashed = hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1:]
+        if n >= RUNS[0] and len(hashed):
+            # No edge between the first and the last character.
+            inside = np.flatnonzero(edges[n - 2:len(edges) - 1] == edges[:len(hashed)])
+            mixed = hashed[inside] * np.uint64(0xBF58476D1CE4E5B9)
+            features.append(((mixed >> np.uint64(32)) % np.uint64(buckets)).astype("i4"))
+            places.append(edges[inside + 1] - 1)
+    return np.concatenate(features), np.concatenate(places)
 
 
-class Features:
-    """The features of texts, of those in ``chosen`` if given, with a memo of words."""
+def word_rates(text: str | None) -> dict[str, float]:
+    """What each word of a text adds to the rates of its features.
 
-    def __init__(self, buckets: int, chosen: frozenset[int] | None = None):
-        self.buckets, self.chosen, self.memo = buckets, chosen, {}
-        # Words have about twenty features each, of which few are chosen.
-        self.most = 300_000 if chosen is not None else 50_000
+    Texts of a few words are damped, as one word says little about them.
+    """
+    words = Counter(LETTERS.findall((text or "").lower()))
+    each = 100 / (words.total() + DAMPING_WORDS)
+    return {word: each * (1 + math.log(n)) for word, n in words.items()}
 
-    def of(self, text: str | None) -> set[int]:
-        if len(self.memo) > self.most:
-            self.memo.clear()
-        found: set[int] = set()
-        for word in set(LETTERS.findall((text or "").lower())):
-            if (features := self.memo.get(word)) is None:
-                features = word_features(word, self.buckets)
-                if self.chosen is not None:
-                    features = features & self.chosen
-                self.memo[word] = features
-            if features:
-                found |= features
-        return found
+
+def feature_rates(text: str | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of a text, ascending, and their rates."""
+    rates = word_rates(text)
+    if not rates:
+        return np.zeros(0, "i4"), np.zeros(0, "f4")
+    features, places = character_runs(list(rates), buckets)
+    distinct, at = np.unique(features, return_inverse=True)
+    return distinct, np.bincount(at, np.fromiter(rates.values(), float, len(rates))[places]).astype("f4")
 
 
 class ToxicityModel:
-    """Weight of each chosen bucket, and the intercept."""
+    """Weight of each bucket, and the intercept."""
 
     def __init__(self, weights: dict[int, float], intercept: float, buckets: int):
-        self.weights, self.intercept = weights, intercept
-        self.features = Features(buckets, frozenset(weights))
-
-    def score(self, text: str | None) -> float:
-        total = self.intercept + math.fsum(map(self.weights.__getitem__, self.features.of(text)))
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
+        self.intercept, self.buckets = intercept, buckets
+        self.weights = np.zeros(buckets)
+        self.weights[list(weights)] = list(weights.values())
+        self.memo: dict[str, float] = {}
+
+    def scores(self, texts: list[str | None]) -> list[float]:
+        """Probability of each text; what a word adds is remembered."""
+        rates = [word_rates(text) for text in texts]
+        if len(self.memo) > REMEMBERED_WORDS:
+            self.memo.clear()
+        if new := list(set().union(*rates).difference(self.memo)):
+            features, places = character_runs(new, self.buckets)
+            self.memo.update(zip(new, np.bincount(places, self.weights[features], len(new)).tolist()))
+        totals = (self.intercept + math.fsum(rate * self.memo[word] for word, rate in x.items()) for x in rates)
+        return [1 / (1 + math.exp(-max(-500.0, min(500.0, total)))) for total in totals]
 
 
 def learn_toxicity(
@@ -83,38 +107,61 @@ def learn_toxicity(
     chosen = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Features(buckets)
         for batch in in_slices(batches):
-            lists = [sorted(found.of(x)) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(lists, pa.list_(pa.int32()))], ["toxic", "features"])
+            found = [feature_rates(x, buckets) for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("toxic"), pa.array([x for x, _ in found], pa.list_(pa.int32())),
+                pa.array([x for _, x in found], pa.list_(pa.float32()))], ["toxic", "features", "rates"])
 
     rows = stored(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-        .mapInArrow(extract, "toxic int, features array<int>"), "toxicity_sample")
+        .mapInArrow(extract, "toxic int, features array<int>, rates array<float>"), "toxicity_sample")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         toxic = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
         return ToxicityModel({}, math.log(toxic / (1 - toxic)), buckets)
-    in_toxic, in_other = (F.col("toxic") + 1) / (sizes[1] + 2), (F.col("other") + 1) / (sizes[0] + 2)
+    in_toxic, in_other = (F.col("toxic") + 1) / (sizes[1] + 1), (F.col("other") + 1) / (sizes[0] + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, buckets))
+        for batch in batches:
+            for toxic, found, rates in zip(batch.column("toxic").to_pylist(), batch.column("features"), batch.column("rates")):
+                sums[toxic, found.values.to_numpy()] += rates.values.to_numpy()
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used.astype("i4")), pa.array(sums[1, used]), pa.array(sums[0, used])], ["feature", "toxic", "other"])
+
     ratios = (
-        rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
+        rows.mapInArrow(add_up, "feature int, toxic double, other double")
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .withColumn("ratio", F.log(in_toxic / in_other))
         .orderBy(F.desc(F.abs(F.col("ratio") * (in_toxic - in_other))), "feature").limit(features)
         .select("feature", "ratio").collect()
     )
-    place = {r["feature"]: i for i, r in enumerate(ratios)}
-    scale = [r["ratio"] for r in ratios]
+    ratios.sort(key=lambda r: r["feature"])
+    known, scale = np.array([r["feature"] for r in ratios], "i4"), np.array([r["ratio"] for r in ratios])
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            places, values = [], []
+            for found, rates in zip(batch.column("features"), batch.column("rates")):
+                _, mine, place = np.intersect1d(
+                    found.values.to_numpy(), known, assume_unique=True, return_indices=True)
+                places.append(place.astype("i4"))
+                values.append(rates.values.to_numpy()[mine] * scale[place])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("toxic"), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))],
+                ["toxic", "places", "scaled"])
 
     @F.udf(VectorUDT())
-    def scaled(found):
-        at = sorted(place[x] for x in found if x in place)
-        return SparseVector(len(scale), at, [scale[i] for i in at])
+    def vector(places, scaled):
+        return SparseVector(len(known), places, scaled)
 
+    # The sample is small, and with few partitions each step of the fit is a single stage.
+    examples = rows.mapInArrow(select, "toxic int, places array<int>, scaled array<double>").coalesce(4)
     fitted = LogisticRegression(
-        featuresCol="scaled", labelCol="toxic", regParam=1e-3, maxIter=60, standardization=False,
-    ).fit(rows.select(F.col("toxic").cast("double"), scaled("features").alias("scaled")))
+        featuresCol="scaled", labelCol="toxic", regParam=3e-4, maxIter=40, standardization=False,
+    ).fit(examples.select(F.col("toxic").cast("double"), vector("places", "scaled").alias("scaled")))
     weights = {r["feature"]: w * r["ratio"] for r, w in zip(ratios, fitted.coefficients.toArray().tolist()) if w}
     return ToxicityModel(weights, float(fitted.intercept), buckets)
 
@@ -129,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            scores = [sent.value.score(x) for x in batch.column("text").to_pylist()]
+            scores = sent.value.scores(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id bigint, score double")
