@@ -110,6 +110,34 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.01 and max(map(abs, errors)) < 0.06
 
 
+def classes_by_all_pairs(texts):
+    bags = [Counter(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    found = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((found[i], found[j]))
+                found = [low if x == high else x for x in found]
+    return found
+
+
+def test_links_between_texts_unlike_the_hubs_are_found(spark, monkeypatch):
+    """Twenty pairs of near copies share buckets, but each pair is too unlike the others for a link."""
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    source, texts = prose(90, 300).split(), []
+    for pair in range(20):
+        words = list(source)
+        for at in range(pair % 4, 300, 42):
+            words[at] = f"pair{pair}"
+        texts.append(" ".join(words))
+        words[150] = "changed"
+        texts.append(" ".join(words))
+    wanted = classes_by_all_pairs(texts)
+    assert len(set(wanted)) == 20
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["class_id"] for r in rows] == wanted
+
+
 def test_near_duplicate_classes_match_all_pairs(spark):
     rng, texts = random.Random(5), []
     for seed in range(12):
@@ -120,14 +148,7 @@ def test_near_duplicate_classes_match_all_pairs(spark):
             changed[rng.randrange(150)] = "changed"
             texts.append(" ".join(changed))
     texts += texts[:3] + [prose(70, 150)]
-    docs = documents(spark, texts)
-    bags = [Counter(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
-    wanted = list(range(len(texts)))
-    for i, a in enumerate(bags):
-        for j, b in enumerate(bags[:i]):
-            if (a & b).total() >= 0.8 * (a | b).total():
-                low, high = sorted((wanted[i], wanted[j]))
-                wanted = [low if x == high else x for x in wanted]
+    docs, wanted = documents(spark, texts), classes_by_all_pairs(texts)
     rows = near_duplicates.near_duplicate_classes(docs).orderBy("doc_id").collect()
     assert [r["class_id"] for r in rows] == wanted
     kept = near_duplicates.keep_one_per_class(docs.unionByName(docs)).orderBy("doc_id")

@@ -8,11 +8,12 @@ with a probability equal to their similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -24,8 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # A pair of similarity 0.8 shares one of 24 bands of 6 registers with a probability of 0.9993.
 BANDS, ROWS = 24, 6
-# Texts of a bucket that all others in it are compared with.
+# Texts of a bucket that all others in it are compared with first.
 HUBS = 4
+SKETCH_REGISTERS, SKETCH_BITS = 128, 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -111,6 +113,29 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view("i8")
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """Four hashed bits of 128 registers as eight numbers: the first bits of all, then the second bits and so on."""
+    hashed = mixed(np.ascontiguousarray(signatures[:, :SKETCH_REGISTERS]).view("u8"))
+    bits = [np.packbits((hashed >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1) for i in range(SKETCH_BITS)]
+    return np.ascontiguousarray(np.concatenate(bits, axis=1)).view("i8")
+
+
+def may_be_similar(a: str, b: str, least: float) -> Column:
+    """False where two sketches differ in so many registers that their texts can hardly be similar.
+
+    The limit lies four standard deviations above what a similarity of ``least`` leads to.
+    """
+    words = SKETCH_REGISTERS // 64
+    differ = [
+        F.bit_count(reduce(Column.bitwiseOR, [
+            F.col(a)[i].bitwiseXOR(F.col(b)[i]) for i in range(word, words * SKETCH_BITS, words)]))
+        for word in range(words)
+    ]
+    chance = (1 - least) * (1 - 2 ** -SKETCH_BITS)
+    spread = (SKETCH_REGISTERS * chance * (1 - chance)) ** 0.5
+    return reduce(Column.__add__, differ) <= SKETCH_REGISTERS * chance + 4 * spread
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard index of two bags."""
     _, mine, others = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -119,7 +144,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def sign_texts(rows: DataFrame) -> DataFrame:
-    """Band keys of each ``node``'s ``text``; none for a text without words."""
+    """Number of shingles, sketch and band keys of each ``node``'s ``text``; none for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -128,23 +153,29 @@ def sign_texts(rows: DataFrame) -> DataFrame:
                 hashes.clear()
             bags = [shingle_bag(x, hashes) for x in batch.column("text").to_pylist()]
             full = np.array([i for i, (elements, _) in enumerate(bags) if len(elements)], "i8")
-            keys = band_keys(bag_signatures([bags[i] for i in full], BANDS * ROWS), BANDS)
+            signatures = bag_signatures([bags[i] for i in full], BANDS * ROWS)
+            numbers = [pa.array(list(x), pa.list_(pa.int64())) for x in (sketches(signatures), band_keys(signatures, BANDS))]
+            sizes = pa.array([int(bags[i][1].sum()) for i in full], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(full)), pa.array(list(keys), pa.list_(pa.int64()))], ["node", "keys"])
+                [batch.column("node").take(pa.array(full)), sizes, *numbers], ["node", "size", "sketch", "keys"])
+
+    return rows.select("node", "text").mapInArrow(sign, "node binary, size bigint, sketch array<bigint>, keys array<bigint>")
+
 
-    return rows.select("node", "text").mapInArrow(sign, "node binary, keys array<bigint>")
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Each node with every bucket, ``key``, that it shares with another one."""
+    members = signed.select("node", F.explode("keys").alias("key")).distinct()
+    sizes = members.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
+    return members.join(sizes, "key")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs of nodes to compare: every member of a bucket with the bucket's hubs.
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of nodes to compare first: every member of a bucket with the bucket's hubs.
 
     Hubs are the members that share the most buckets with others, which in a group of edited copies are
     the ones nearest to their source. There are at most ``HUBS`` of them, so that the pairs grow with
     the members and not with their square.
     """
-    members = signed.select("node", F.explode("keys").alias("key")).distinct()
-    sizes = members.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = stored(members.join(sizes, "key"), "shared_buckets")
     central = shared.groupBy("node").agg(F.sum("members").alias("central"))
     hubs = (
         shared.join(central, "node").groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("slot"))
@@ -154,6 +185,33 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
         F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
 
 
+def remaining_pairs(
+    shared: DataFrame, signed: DataFrame, roots: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    """Pairs that share a bucket but were neither ``compared`` nor brought into one component.
+
+    In each bucket the members outside its largest component meet all members of other components, so
+    that no possible link is left out. Pairs whose sizes or sketches rule out a link are not made.
+    """
+    placed = shared.filter("members > 2").join(roots, "node", "left").select(
+        "key", "node", F.coalesce("root", "node").alias("root"))
+    largest = (
+        placed.groupBy("key", "root").agg(F.count("*").alias("members"))
+        .groupBy("key").agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("components"))
+        .filter("components > 1").select("key", F.col("largest.root").alias("largest"))
+    )
+    unsettled = stored(
+        placed.join(largest, "key").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
+        .join(signed.select("node", "size", "sketch").dropDuplicates(["node"]), "node"), "unsettled_buckets")
+    x, y = unsettled.filter("outside").alias("x"), unsettled.alias("y")
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
+                   & (~F.col("y.outside") | (F.col("x.node") > F.col("y.node")))
+                   & (F.least("x.size", "y.size") >= least * F.greatest("x.size", "y.size"))
+                   & may_be_similar("x.sketch", "y.sketch", least))
+    return pairs.select(
+        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"),
+    ).distinct().join(compared, ["a", "b"], "left_anti")
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Those pairs whose texts have a similarity of at least ``least``."""
     both = (
@@ -173,14 +231,27 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
+def merged_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components ``roots`` of ``node`` after further ``links`` between nodes, which may be new ones."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    roots = stored(roots.unionByName(
+        ends.join(roots, "node", "left_anti").withColumn("root", F.col("node"))), "components")
+    between = (
+        links.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+        .join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
+        .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    )
+    merged = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("merged"))
+    return roots.join(merged, "root", "left").select("node", F.coalesce("merged", "root").alias("root"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Give each document its class: ``class_id`` is the smallest ``doc_id`` in the class.
 
     Two documents are in one class if their texts are equal or if a chain of texts leads from one to the
     other, each similar to the next by at least ``least``. Links are sought through the hubs of each bucket
-    (see ``candidate_pairs``), so in a large bucket two texts that are unlike all its hubs can be missed.
-    Equal texts are one node of that graph,
-    however many there are. ``node`` is the digest of the text and ``copies`` counts the documents of
+    first, then among the texts that these left apart. Equal texts are one node of that graph, however
+    many there are. ``node`` is the digest of the text and ``copies`` counts the documents of
     the class. All rows of a class share a ``root``, the smallest digest in it.
 
     NULL counts as empty text; texts without words are alike only if equal. Rows without ``doc_id`` get
@@ -190,15 +261,20 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     node = F.unhex(F.md5(text_or_empty()))
     keyed = docs.select("doc_id", node.alias("node"))
     signed = stored(sign_texts(docs.select(node.alias("node"), text_or_empty().alias("text"))), "signatures")
-    pairs = stored(candidate_pairs(signed), "candidate_pairs")
+    shared = stored(shared_buckets(signed), "shared_buckets")
+    pairs = stored(hub_pairs(shared), "hub_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = stored(
         keyed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("holder")), "pair_texts")
-    texts = docs.select("doc_id", node.alias("node"), text_or_empty().alias("text")).alias("d").join(
+    texts = stored(docs.select("doc_id", node.alias("node"), text_or_empty().alias("text")).alias("d").join(
         broadcast_if_small(holders).alias("h"),
         (F.col("d.node") == F.col("h.node")) & F.col("d.doc_id").eqNullSafe(F.col("h.holder")), "left_semi",
-    ).select("node", "text").dropDuplicates(["node"])
+    ).select("node", "text").dropDuplicates(["node"]), "compared_texts")
     roots = connected_components(stored(verified_links(pairs, texts, least), "links"))
+    missed = stored(remaining_pairs(shared, signed, roots, pairs, least), "remaining_pairs")
+    links = stored(verified_links(missed, texts, least), "further_links")
+    if not links.isEmpty():
+        roots = merged_components(roots, links)
     placed = keyed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
     return placed.join(classes, "root").select("doc_id", "class_id", "copies", "node", "root")
