@@ -28,6 +28,8 @@ BANDS, ROWS = 24, 6
 # Texts of a bucket that all others in it are compared with first.
 HUBS = 4
 SKETCH_REGISTERS, SKETCH_BITS = 128, 4
+# Shingles of compared texts that a task keeps for its next pairs.
+REMEMBERED_SHINGLES = 5_000_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -220,12 +222,21 @@ def verified_links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFram
     )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, bags, held = WordHashes(), {}, 0
         for batch in in_slices(batches):
             if len(hashes) > 500_000:
                 hashes.clear()
-            texts = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            close = [similarity(shingle_bag(a, hashes), shingle_bag(b, hashes)) >= least for a, b in texts]
+            sides = []
+            for side in "ab":
+                nodes, texts = batch.column(side).to_pylist(), batch.column(f"text_{side}")
+                for i, node in enumerate(nodes):
+                    if node not in bags:
+                        bags[node] = shingle_bag(texts[i].as_py(), hashes)
+                        held += len(bags[node][0])
+                sides.append([bags[node] for node in nodes])
+            if held > REMEMBERED_SHINGLES:
+                bags, held = {}, 0
+            close = [similarity(a, b) >= least for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
