@@ -187,6 +187,17 @@ def test_language_model_is_exact_and_beats_single_words(spark):
     assert sum(r["score"] - r["base_score"] for r in rows if r["held_out"]) > 0
 
 
+def test_more_passes_than_usual_bring_little(spark):
+    texts = [prose(i, 200, stem="ab"[i % 2]) for i in range(40)]
+    docs = documents(spark, texts).selectExpr("*", "false AS held_out")
+
+    def per_token(**more):
+        rows = language_model.score_texts(docs, **more).collect()
+        return sum(r["score"] for r in rows) / sum(r["n_tokens"] for r in rows)
+
+    assert abs(per_token() - per_token(passes=12)) < 0.01
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     model = language_model.HiddenMarkovModel.untrained(2, np.array([3.0, 2.0, 1.0]))
     seen = np.array([0, 2, 1, 1])
