@@ -95,6 +95,15 @@ def test_later_passages_go_and_the_first_stays(spark):
     assert [r["removed_lines"] for r in rows] == [0, 5, 0, 0, 5]
 
 
+def test_long_passages_of_one_or_two_lines_go_too(spark):
+    one, two, short = prose(1, 51, 51), prose(2, 52, 26), prose(3, 50, 25)
+    texts = [f"{one}\nfirst", f"{two}\nsecond", short, f"third\n  {one}", f"fourth\n{two}", one, two, short,
+             f"fifth\n{one}\n\n{two}\nsixth"]
+    rows = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [*texts[:3], "third", "fourth", "", "", short, "fifth\n\nsixth"]
+    assert [r["removed_lines"] for r in rows] == [0, 0, 0, 1, 2, 1, 2, 0, 3]
+
+
 def test_signatures_estimate_weighted_similarity():
     hashes, rng, errors = near_duplicates.WordHashes(), random.Random(4), []
     for _ in range(20):

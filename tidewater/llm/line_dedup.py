@@ -1,30 +1,43 @@
-"""Remove passages of three or more lines that stand elsewhere in the corpus already."""
+"""Remove passages of three or more lines, or of fewer long ones, that stand elsewhere in the corpus already."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.documents import bind, read_documents, text_or_empty
+from tidewater.llm.documents import bind, read_documents, text_or_empty, words_of
 from tidewater.llm.storing import stored
 from tidewater.operators.joins import broadcast_if_small
 
 
+# A run of fewer lines than a window is a passage of its own if it holds more words than this.
+SHORT_RUN_WORDS = 50
+
+
 def line_windows(text: Column, width: int) -> Column:
-    """Each run of ``width`` lines that hold a word: its hash and the positions of its ends.
+    """Each run of ``width`` lines that hold a word, and each shorter one of more than 50 words.
 
-    Lines are compared without white space around them; blank lines between them do not count.
+    A run has a hash and the positions of its ends. Lines are compared without white space around them;
+    blank lines between them do not count.
     """
     lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(
         i.alias("at"), F.xxhash64(F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).alias("h"),
-        x.rlike(r"[^\x20\x09-\x0D]").alias("full")))
-    return bind(F.filter(lines, lambda x: x["full"]), lambda full: F.transform(
-        F.slice(full, width, F.greatest(F.size(full) - (width - 1), F.lit(0))),
-        lambda last, i: F.struct(
-            F.xxhash64(*[F.get(full, i + k)["h"] for k in range(width)]).alias("window"),
-            F.get(full, i)["at"].alias("first"),
-            last["at"].alias("last"),
-        )))
+        F.size(words_of(x)).alias("words")))
+
+    def runs(full: Column, n: int) -> Column:
+        def run(last: Column, i: Column) -> Column:
+            found = F.struct(
+                F.xxhash64(*[F.get(full, i + k)["h"] for k in range(n)]).alias("window"),
+                F.get(full, i)["at"].alias("first"),
+                last["at"].alias("last"),
+            )
+            return found if n == width else F.when(
+                sum((F.get(full, i + k)["words"] for k in range(1, n)), F.get(full, i)["words"]) > SHORT_RUN_WORDS, found)
+
+        return F.array_compact(F.transform(F.slice(full, n, F.greatest(F.size(full) - (n - 1), F.lit(0))), run))
+
+    return bind(F.filter(lines, lambda x: x["words"] > 0),
+                lambda full: F.concat(*[runs(full, n) for n in range(1, width + 1)]))
 
 
 def without_lines(text: Column, spans: Column) -> Column:
@@ -37,11 +50,13 @@ def without_lines(text: Column, spans: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """Replace ``text`` by the text without repeated passages and add ``removed_lines``.
 
-    Every window of ``width`` lines is hashed. A window found more than once in the corpus stays at its
-    first place, in the order of ``doc_id``, and all lines it covers elsewhere go, also within one
-    document. A document whose lines all stand elsewhere keeps an empty text.
+    Every window of ``width`` lines is hashed, and so is every run of fewer whole lines that holds more
+    than 50 words. A window or run found more than once in the corpus stays at its first place, in the
+    order of ``doc_id``, and all lines it covers elsewhere go, also within one document. A document
+    whose lines all stand elsewhere keeps an empty text.
 
-    Texts with fewer than ``width`` lines stay as they are, as do NULL and empty texts. Rows that agree
+    Texts with fewer than ``width`` lines and at most 50 words stay as they are, as do NULL and empty
+    texts. Rows that agree
     in both ``doc_id`` and ``text`` count as one document and get the same result. Other columns stay,
     unless one is named ``removed_lines``, which is replaced.
     """
@@ -68,5 +83,5 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
 
 def remove_repeated_lines_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without passages of three or more lines that stand elsewhere already."""
+    """All documents without passages of three lines, or of over 50 words, that stand elsewhere already."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "removed_lines")
