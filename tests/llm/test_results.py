@@ -67,7 +67,9 @@ def test_shards_are_minimal_and_keep_equal_texts_together(spark):
         largest = max(sum(sizes[a:b]) for a, b in zip([0, *cuts], cuts))
         best = min(c for c in range(sum(sizes) + 1) if c >= max(sizes) and
                    len(sharding.fill_greedily([0, *np.cumsum(sizes).tolist()], c, 0, len(sizes))) <= parts)
-        assert largest <= max(best, max(sizes) + sum(sizes) // parts)
+        assert largest == best
+    cuts = sharding.minimax_cuts([1, 26, *[1] * 173], 8)
+    assert len(cuts) == 8 and max(b - a + 25 * (a <= 1 < b) for a, b in zip([0, *cuts], cuts)) == 27
     rows = sharding.shard_documents(odd_documents(spark), 3).collect()
     for shard in {r["shard"] for r in rows}:
         assert sorted(r["slot"] for r in rows if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in rows)))

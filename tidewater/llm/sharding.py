@@ -42,8 +42,9 @@ def smallest_capacity(ends: list[int], shards: int, first: int, last: int) -> in
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     """End of each shard for an ordered list of unit sizes, with the largest shard as small as can be.
 
-    A unit larger than an even share sets the capacity by itself. It gets a shard of its own then,
-    and both sides of it are cut anew, so that the other shards stay even.
+    A unit larger than an even share gets a shard of its own, and both sides of it are cut anew, so
+    that the other shards stay even. Where that would make the largest shard larger than it need be,
+    shards are filled up to the smallest feasible capacity instead.
     """
     ends = [0, *accumulate(sizes)]
 
@@ -61,7 +62,12 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
         found = fill_greedily(ends, smallest_capacity(ends, parts, first, last), first, last)
         return found + [last] * (parts - len(found))
 
-    return [*cut(0, len(sizes), shards)[:-1], len(sizes)]
+    cuts = [*cut(0, len(sizes), shards)[:-1], len(sizes)]
+    capacity = smallest_capacity(ends, shards, 0, len(sizes))
+    if max(ends[b] - ends[a] for a, b in zip([0, *cuts], cuts)) > capacity:
+        cuts = fill_greedily(ends, capacity, 0, len(sizes))
+        cuts += [len(sizes)] * (shards - len(cuts))
+    return cuts
 
 
 def shard_documents(docs: DataFrame, shards: int, units: int = UNITS) -> DataFrame:
