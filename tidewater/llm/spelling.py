@@ -174,16 +174,16 @@ def near_words(words: DataFrame) -> DataFrame:
     lead to, and visits each one that a single edit could lead to. Every task searches one subtree.
     """
     depth, parts = depth_of_subtrees(words)
-    counts = group_counts(depth)
-    changes = {(up, down) for up in range(-1, depth + 1) for down in range(-1, depth + 1) if up != down or up == -1}
-    nodes = F.array(*[
-        F.array(*[count + ((at == up) - (at == down)) for at, count in enumerate(counts)]) for up, down in sorted(changes)])
+    changes = [[(at == up) - (at == down) for at in range(depth + 1)]
+               for up in range(-1, depth + 1) for down in range(-1, depth + 1) if up != down or up == -1]
     part = F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int")
-    residents = words.select("word", "n", F.array(*counts).alias("node"), part.alias("part"), F.lit(False).alias("visits"))
+    residents = words.select("word", "n", F.array(*group_counts(depth)).alias("node"), part.alias("part"), F.lit(False).alias("visits"))
+    changed = F.zip_with("node", "change", lambda count, change: count + change)
     visitors = (
-        words.select("word", "n", F.explode(nodes).alias("node")).filter(F.array_min("node") >= 0)
-        .select("word", "n", "node", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        residents.select("word", "n", "node", F.explode(F.lit(changes)).alias("change"))
+        .select("word", "n", changed.alias("node"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
                 F.lit(True).alias("visits"))
+        .join(residents.select("node", "part").distinct(), ["node", "part"], "left_semi")
     )
     found = residents.unionByName(visitors).groupBy("node", "part").applyInArrow(
         search_subtree, "word string, n_near bigint, form string, form_n bigint")
