@@ -17,6 +17,8 @@ from tidewater.streaming.jobs import (
     word_count_stream,
 )
 from tidewater.plans.warehouse import review_facts, reviews_staging
+from tidewater.streaming.sales import HOURLY_STORE_SALES_SQL, hourly_sales_stream
+from tests.oracle import assert_same_rows
 
 
 def _bag(df):
@@ -61,3 +63,28 @@ def test_review_fact_stream_equals_batch(spark, small_dir, scratch_dir):
         part.write.mode("append").parquet(landing)
         run_to_end(review_facts_stream(spark, landing, table, ckpt))
     assert _bag(spark.read.parquet(table)) == _bag(review_facts(reviews_staging(raw)))
+
+
+def test_invoices_landed_again_change_nothing(spark, odd_dir, scratch_dir):
+    """The second delivery comes in other files and another order, after a restart."""
+    invoices = spark.read.parquet(os.path.join(odd_dir, "invoices.parquet"))
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
+    late, first = invoices.filter("CreatedTime % 3 = 0 OR CreatedTime IS NULL"), invoices.filter("CreatedTime % 3 <> 0")
+    for part in (first, late):
+        part.write.mode("append").json(landing)
+        run_to_end(hourly_sales_stream(spark, landing, table, ckpt))
+    assert_same_rows(read_replaced_table(spark, table), odd_dir, HOURLY_STORE_SALES_SQL)
+    invoices.orderBy("TotalAmount").write.mode("append").json(landing)
+    run_to_end(hourly_sales_stream(spark, landing, table, ckpt))
+    assert_same_rows(read_replaced_table(spark, table), odd_dir, HOURLY_STORE_SALES_SQL)
+
+
+def test_invoices_differing_in_a_nested_value_both_count(spark, scratch_dir):
+    """Invoices made up for the test: equal but for an item's price, or for an empty against a missing list."""
+    landing, table, ckpt = (os.path.join(scratch_dir, p) for p in ("in", "out", "ckpt"))
+    same = '{"InvoiceNumber": "1", "CreatedTime": -1, "TotalAmount": 1.5, "InvoiceLineItems": %s}'
+    lists = ['[{"ItemPrice": 1.0}]', '[{"ItemPrice": 2.0}]', "[]", "null", "null", '[{"ItemPrice": 1.0}]']
+    spark.createDataFrame([(same % items,) for items in lists], "value string").write.text(landing)
+    run_to_end(hourly_sales_stream(spark, landing, table, ckpt))
+    row = read_replaced_table(spark, table).first()
+    assert (str(row.hour_start), row.StoreID, row.invoices, row.total_amount) == ("1969-12-31 23:00:00", None, 4, 6.0)

@@ -12,7 +12,7 @@ from tidewater.sources.storage import fresh_path
 
 def test_sequence_keeps_every_version(spark):
     rows = spark.createDataFrame([("SI2", 1.0), ("VS1", 2.0), (None, 3.0)], "clarity string, avg_price double")
-    table = VersionedTable.create(spark, fresh_path(spark, "versions"))
+    table = VersionedTable(spark, fresh_path(spark, "versions"))
     assert table.write(rows, "overwrite") == 0
     assert table.write(rows, "append") == 1
     assert table.update({"clarity": F.lit("SI2_old")}, F.col("clarity") == "SI2") == 2
@@ -34,11 +34,11 @@ def test_sequence_keeps_every_version(spark):
 
 def test_reopened_table_sees_the_same_history(spark):
     path = fresh_path(spark, "reopen")
-    table = VersionedTable.create(spark, path)
+    table = VersionedTable(spark, path)
     table.write(spark.range(5), "overwrite")
     table.write(spark.range(3), "append")
     again = VersionedTable(spark, path)
-    assert [c.version for c in again.commits()] == [0, 1]
+    assert [r.version for r in again.history().collect()] == [1, 0]
     assert again.as_of().count() == 8
 
 
@@ -50,24 +50,36 @@ def test_gem_history_query(spark, small_dir):
 
 
 def test_compaction_is_a_new_version_with_the_same_rows(spark):
-    table = VersionedTable.create(spark, fresh_path(spark, "compact_versions"))
+    table = VersionedTable(spark, fresh_path(spark, "compact_versions"))
     for i in range(3):
         table.write(spark.range(i * 10, i * 10 + 10).repartition(4), "append")
-    assert len(table.latest_files()) > 1
+    files = F.count_distinct(F.input_file_name())
+    assert table.as_of().agg(files).first()[0] > 1
     v = table.compact()
-    assert len(table.files_of(table.commit_at(v))) == 1
+    assert table.as_of(v).agg(files).first()[0] == 1
     assert sorted(r.id for r in table.as_of(v).collect()) == sorted(r.id for r in table.as_of(v - 1).collect())
     assert table.history().first().operation == "compact"
 
 
-def test_update_rewrites_only_files_with_matching_rows(spark):
-    table = VersionedTable.create(spark, fresh_path(spark, "cow"))
-    rows = spark.createDataFrame([(i, "hot" if i < 10 else "cold") for i in range(40)], "id int, kind string")
-    table.write(rows.repartitionByRange(4, "id"), "overwrite")
-    before = set(table.latest_files())
-    assert len(before) == 4
-    table.update({"kind": F.lit("warm")}, F.col("id") < 5)
-    after = set(table.latest_files())
-    assert len(before & after) == 3 and len(after - before) == 1
-    assert table.as_of().filter(F.col("kind") == "warm").count() == 5
-    assert table.as_of(0).filter(F.col("kind") == "warm").count() == 0
+def test_update_writes_only_matching_rows(spark):
+    table = VersionedTable(spark, fresh_path(spark, "updates"))
+    table.write(spark.createDataFrame([(i, "hot" if i < 10 else None) for i in range(40)], "id int, kind string"), "overwrite")
+    table.update({"kind": F.lit("warm")}, (F.col("id") < 5) & (F.col("kind") == "hot"))
+    assert spark.read.parquet(f"{table.runs.path}/rows/_run=1").count() == 5
+    table.update({"kind": F.lit("cold")}, F.col("kind") == "warm")
+    table.write(table.as_of(1).limit(1), "append")
+    assert {r.kind: r["count"] for r in table.as_of(2).groupBy("kind").count().collect()} == {"cold": 5, "hot": 5, None: 30}
+    assert table.as_of(1).filter(F.col("kind") == "warm").count() == 5
+    assert (table.as_of(0).filter(F.col("kind") == "warm").count(), table.as_of().count()) == (0, 41)
+
+
+def test_a_failed_write_leaves_no_version(spark):
+    table = VersionedTable(spark, fresh_path(spark, "failed"))
+    table.write(spark.range(3), "overwrite")
+    # A run that wrote its rows but never its log entry.
+    spark.range(100).selectExpr("id", "id AS _row_id").write.parquet(f"{table.runs.path}/rows/_run=1")
+    assert table.as_of().count() == 3
+    assert table.write(spark.range(2), "append") == 1
+    again = VersionedTable(spark, table.runs.path)
+    assert again.as_of().count() == 5 and again.as_of(0).count() == 3
+    assert again.write(spark.range(0), "overwrite") == 2 and again.as_of().count() == 0

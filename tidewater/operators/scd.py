@@ -10,26 +10,21 @@ A source snapshot (one extract run) is applied to a stored dimension or history:
 - type 3 keeps a column's current and previous value.
 
 Each step is one join of the snapshot with the stored rows on the key, so its cost follows the
-size of the snapshot and of the open rows, not the length of the history.
-
-``Scd2History`` stores a history as one versioned table whose closed versions are only ever
-added to and whose open versions are replaced each run. A run's log row is written last, so a
-run that fails part way is invisible and can be retried; re-applying the same snapshot changes
-nothing.
+size of the snapshot and of the dimension, not the length of the history.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import changed, ntz_literal, wall_clock_micros
-from tidewater.operators.versions import VersionedTable
+from tidewater.operators.runs import RunFolders
+
 
 def latest_per_key(
     snapshot: DataFrame, key: str | Sequence[str], updated_at: str, tie_columns: Sequence[str]
@@ -55,7 +50,7 @@ def latest_per_key(
 # ---------------------------------------------------------------- type 2
 
 def scd2_step(
-    open_rows: DataFrame,
+    latest: DataFrame,
     snapshot: DataFrame,
     run_at: datetime,
     key: str,
@@ -64,204 +59,134 @@ def scd2_step(
     updated_at: str = "updated_at",
     watched: Sequence[str] = (),
     hard_deletes: bool = True,
-    last_closed: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one deduplicated snapshot to the open versions.
-
-    Returns ``(newly_closed, open_after, departed)``: versions closed by this run, the open
-    versions after it, and ``(key, last_valid_to)`` of keys that left the source in this run.
-    ``last_closed`` holds ``(key, last_valid_to)`` of keys whose history is closed, so a key
-    that comes back opens no earlier than it closed.
+) -> DataFrame:
+    """Apply one deduplicated snapshot to the ``latest`` version of every key.
+
+    ``latest`` holds one row per key ever seen: its open version, or its last one if it left the source.
+    The result holds the versions that follow from each pair of latest and new row, none to two, with
+    ``is_latest`` false for those that no later run can change. One join finds them all.
+
+    - A new key opens a version; so does a returning one, no earlier than its last version closed.
+    - A row that is newer than the open version, or differs in a watched column, closes it and opens another.
+    - With ``hard_deletes``, a key missing from the snapshot closes at the run time, or when its version
+      opened if that is later.
     """
     at = ntz_literal(run_at)
-    o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in (*columns, "valid_from")])
-    s = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in columns])
-    j = o.join(s, o[f"o_{key}"] == s[f"s_{key}"], "full")
-    if last_closed is not None:
-        lc = last_closed.select(F.col(key).alias("lc_key"), F.col("last_valid_to"))
-        j = j.join(lc, j[f"s_{key}"] == lc["lc_key"], "left")
-    else:
-        j = j.withColumn("last_valid_to", F.lit(None).cast("timestamp_ntz"))
-
-    has_o = F.col(f"o_{key}").isNotNull()
-    has_s = F.col(f"s_{key}").isNotNull()
+    old = latest.select(F.col(key).alias("__key"), F.struct(*columns, "valid_from", "valid_to").alias("old"))
+    new = snapshot.select(F.col(key).alias("__new_key"), F.struct(*columns).alias("new"))
+    pairs = old.join(new, F.col("__key") == F.col("__new_key"), "full")
+    is_open = F.col("old.valid_to").isNull()
     if strategy == "timestamp":
-        # A NULL time on either side is not "later": the open version stays.
-        newer = F.coalesce(F.col(f"s_{updated_at}") > F.col(f"o_{updated_at}"), F.lit(False))
-        change_at = F.col(f"s_{updated_at}")
-        first_from = F.greatest(F.col(f"s_{updated_at}"), F.col("last_valid_to"))
+        # A NULL time is not later: the open version stays.
+        change_at = F.col(f"new.{updated_at}")
+        newer = F.coalesce(change_at > F.col("old.valid_from"), F.lit(False))
     elif strategy == "check":
+        change_at = at
         newer = F.lit(False)
         for c in watched:
-            newer = newer | changed(F.col(f"o_{c}"), F.col(f"s_{c}"))
-        change_at = at
-        first_from = F.greatest(at, F.col("last_valid_to"))
+            newer = newer | changed(F.col(f"old.{c}"), F.col(f"new.{c}"))
     else:
         raise ValueError(f"unknown strategy {strategy}")
 
-    replaced = has_o & has_s & newer
-    dropped = has_o & ~has_s if hard_deletes else F.lit(False)
-    # The open version closes when replaced (at the change time) or when its key left the
-    # source (at the run time). No version is ever dropped, even one whose source times run
-    # ahead of the run that closes it.
-    close_at = F.when(replaced, change_at).when(dropped, at)
-    closing = j.filter(replaced | dropped)
-    newly_closed = closing.select(
-        *[F.col(f"o_{c}").alias(c) for c in columns],
-        F.col("o_valid_from").alias("valid_from"),
-        close_at.alias("valid_to"),
-    )
-    kept = j.filter(has_o & ~replaced & ~dropped).select(
-        *[F.col(f"o_{c}").alias(c) for c in columns], F.col("o_valid_from").alias("valid_from")
-    )
-    reopened = j.filter(has_s & (replaced | ~has_o)).select(
-        *[F.col(f"s_{c}").alias(c) for c in columns],
-        F.when(has_o, change_at).otherwise(first_from).alias("valid_from"),
+    def version(row: str, valid_from: Column, valid_to: Column, is_latest: bool) -> Column:
+        return F.struct(
+            *[F.col(f"{row}.{c}").alias(c) for c in columns], valid_from.alias("valid_from"),
+            valid_to.cast("timestamp_ntz").alias("valid_to"), F.lit(is_latest).alias("is_latest"))
+
+    def kept(valid_to: Column, is_latest: bool = True) -> Column:
+        return version("old", F.col("old.valid_from"), valid_to, is_latest)
+
+    def opened(valid_from: Column) -> Column:
+        return version("new", valid_from, F.lit(None), True)
+
+    gone_at = F.greatest(at, F.col("old.valid_from")) if hard_deletes else F.lit(None)
+    after = (
+        F.when(F.col("old").isNull(), F.array(opened(change_at)))
+        .when(F.col("new").isNull(), F.array(kept(F.coalesce("old.valid_to", gone_at))))
+        .when(~is_open, F.array(kept(F.col("old.valid_to"), False), opened(F.greatest(change_at, F.col("old.valid_to")))))
+        .when(newer, F.array(kept(change_at, False), opened(change_at)))
+        .otherwise(F.array(kept(F.lit(None))))
     )
-    open_after = kept.unionByName(reopened).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    departed = j.filter(dropped).select(F.col(f"o_{key}").alias(key), at.alias("last_valid_to"))
-    return newly_closed, open_after, departed
+    return pairs.select(F.inline(after))
 
 
 class Scd2History:
     """A type 2 history below ``path`` that snapshots are applied to one run at a time.
 
-    The history is one versioned table; each applied run is one version. Its files sit in
-    ``__state=closed``, ``__state=open`` or ``__state=gone`` folders: a run keeps every closed
-    file, adds the versions it closed, and replaces the open versions and the gone keys (one
-    row per key whose source row disappeared, with the time it was closed). A run reads the
-    open versions and the gone keys only, so its cost follows the size of the dimension, not
-    the length of its history. Old runs stay readable and a failed run leaves no version.
+    Each run writes one folder: the latest version of every key, and the versions that it put behind one.
+    The history is what all runs put behind and what the last one left as latest. A run reads the latest
+    versions only, so its cost follows the size of the dimension, not the length of its history. A
+    failed run is never read, and applying the same snapshot again changes nothing.
     """
 
-    CLOSED = "/__state=closed/"
-    OPEN = "/__state=open/"
-    GONE = "/__state=gone/"
-
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.runs = RunFolders(spark, path)
         self.key = key
         self.columns = list(columns)
-        self.table = VersionedTable(spark, f"{self.path}/history")
-        self._open_rows: int | None = None
 
-    @classmethod
-    def create(cls, spark: SparkSession, path: str, key: str, columns: Sequence[str]) -> "Scd2History":
-        history = cls(spark, path, key, columns)
-        history.table = VersionedTable.create(spark, history.table.path)
-        history._open_rows = 0
-        return history
-
-    def _files(self, state: str) -> list[str]:
-        return [f for f in self.table.latest_files() if state in f]
-
-    def _read(self, files: list[str], schema: StructType) -> DataFrame:
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*files)
+    def applied_runs(self) -> list[datetime]:
+        """Run times already applied, oldest first."""
+        return [datetime.fromisoformat(run.operation) for run in self.runs.log()]
 
-    def open_versions(self, schema: StructType) -> DataFrame:
-        return self._read(self._files(self.OPEN), schema)
+    def _read(self, schema: StructType) -> DataFrame:
+        stored = StructType([*schema.fields]).add("is_latest", "boolean")
+        return self.runs.read([run._run for run in self.runs.log()], stored)
 
-    def closed_versions(self, schema: StructType) -> DataFrame:
-        return self._read(self._files(self.CLOSED), schema)
+    def latest(self, schema: StructType) -> DataFrame:
+        """The latest version of every key, open or not."""
+        last = self.runs.log()[-1]._run if self.runs.log() else None
+        return self._read(schema).filter(F.col("is_latest") & (F.col("_run") == F.lit(last))).select(*schema.names)
 
     def versions(self, schema: StructType) -> DataFrame:
         """Every version, closed and open."""
-        return self._read(self._files(self.CLOSED) + self._files(self.OPEN), schema)
-
-    @classmethod
-    def open_or_create(cls, spark: SparkSession, path: str, key: str, columns: Sequence[str]) -> "Scd2History":
-        """Open the history at ``path``, starting an empty one if nothing is there."""
-        history = cls(spark, path, key, columns)
-        history.table = VersionedTable.open_or_create(spark, history.table.path)
-        return history
-
-    def applied_runs(self) -> list[datetime]:
-        """Run times already applied, oldest first (read from the history's version log)."""
-        prefix = "apply "
-        return [
-            datetime.fromisoformat(c.operation[len(prefix):])
-            for c in self.table.commits()
-            if c.operation.startswith(prefix)
-        ]
-
-    def _gone(self, schema: StructType) -> DataFrame:
-        """Keys whose source row disappeared, with the time their last version closed. They are
-        stored as history-shaped rows holding only the key and ``valid_to``."""
-        rows = self._read(self._files(self.GONE), schema)
-        return rows.select(self.key, F.col("valid_to").alias("last_valid_to"))
+        last = self.runs.log()[-1]._run if self.runs.log() else None
+        return self._read(schema).filter(~F.col("is_latest") | (F.col("_run") == F.lit(last))).select(*schema.names)
 
     def apply(self, snapshot: DataFrame, run_at: datetime, **options) -> None:
         """Apply one deduplicated snapshot taken at ``run_at`` and store the result."""
         schema = self.history_schema(snapshot)
-        open_rows = self.open_versions(schema)
-        gone = self._gone(schema)
-        keys = snapshot.select(self.key)
-        newly_closed, open_after, departed = scd2_step(
-            open_rows, snapshot, run_at, self.key, self.columns,
-            last_closed=gone.join(keys, self.key, "left_semi"), **options
-        )
-        # Keys still absent stay gone; keys that left the source in this run join them.
-        gone_after = gone.join(keys, self.key, "left_anti").unionByName(departed)
-        # All three outputs come from the same inputs: write them in one job, one folder each.
-        gone_rows = gone_after.select(
-            *[
-                F.col(self.key) if c == self.key else F.lit(None).cast(schema[c].dataType).alias(c)
-                for c in self.columns
-            ],
-            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-            F.col("last_valid_to").alias("valid_to"),
-        )
-        both = (
-            newly_closed.withColumn("__state", F.lit("closed"))
-            .unionByName(open_after.withColumn("__state", F.lit("open")))
-            .unionByName(gone_rows.withColumn("__state", F.lit("gone")))
-        )
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        sizes = Observation(f"scd2_{uuid.uuid4().hex}")
-        both.observe(
-            sizes,
-            F.count_if(F.col("__state") == "closed").alias("closed"),
-            F.count_if(F.col("__state") == "open").alias("open"),
-            F.count_if(F.col("__state") == "gone").alias("gone"),
-        ).write.mode("errorifexists").partitionBy("__state").parquet(folder)
-        counts = sizes.get
-        new_files = []
-        for state in ("closed", "open", "gone"):
-            if counts[state]:
-                new_files += self.spark.read.schema(schema).parquet(f"{folder}/__state={state}").inputFiles()
-        if self._open_rows is None:
-            self._open_rows = open_rows.count()
-        commits = self.table.commits()
-        previous_rows = commits[-1].num_rows if commits else 0
-        total = previous_rows - self._open_rows + counts["closed"] + counts["open"]
-        files = self._files(self.CLOSED) + sorted(new_files)
-        self.table.commit_files(files, total, schema, operation=f"apply {run_at.isoformat(sep=' ')}")
-        self._open_rows = counts["open"]
-
-    def compact_closed(self, schema: StructType, target_files: int = 1) -> int:
-        """Rewrite the closed versions, which gain files every run, into ``target_files`` files.
-
-        Open versions and gone keys are kept as they are. The history's rows do not change; the
-        result is a new version of the history table.
-        """
-        closed = self.closed_versions(schema)
-        folder = f"{self.path}/data/{uuid.uuid4().hex}/__state=closed"
-        closed.coalesce(max(1, target_files)).write.mode("errorifexists").parquet(folder)
-        files = self.spark.read.schema(schema).parquet(folder).inputFiles() if self._files(self.CLOSED) else []
-        last = self.table.commit_at()
-        return self.table.commit_files(
-            sorted(files) + self._files(self.OPEN) + self._files(self.GONE), last.num_rows, schema,
-            operation="compact closed",
-        )
+        after = scd2_step(self.latest(schema), snapshot, run_at, self.key, self.columns, **options)
+        run, rows = self.runs.write(after, partition_by=["is_latest"])
+        self.runs.finish(run, run_at.isoformat(sep=" "), rows, [run], schema)
 
     def history_schema(self, snapshot: DataFrame) -> StructType:
         fields = [snapshot.schema[c] for c in self.columns]
         return StructType(fields).add("valid_from", "timestamp_ntz").add("valid_to", "timestamp_ntz")
 
 
+def with_version_at(
+    facts: DataFrame, history: DataFrame, key: str, day: str, columns: Sequence[str], version_from: str = "version_from"
+) -> DataFrame:
+    """Give each fact the ``columns`` that the version of its ``key`` had at the start of its ``day``.
+
+    They and ``version_from``, that version's start, are NULL if no version was valid then. Every fact stays
+    one row. ``facts`` must have none of these columns.
+
+    Facts are first reduced to the days on which a key has any, which are few even for a key with most
+    of the facts. A window over these days and the starts of the key's versions hands each day the last
+    version started by then, so no fact is compared with several versions.
+    """
+    version = F.struct(*[F.col(c).alias(c) for c in columns], F.col("valid_from").alias(version_from), F.col("valid_to").alias("__to"))
+    starts = (
+        history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+        .select(F.col(key).alias("__key"), F.col("valid_from").alias("__at"), version.alias("__version"), F.lit(None).cast("date").alias("__day"))
+    )
+    days = (
+        facts.select(F.col(key).alias("__key"), F.col(day).alias("__day")).dropna().distinct()
+        .withColumn("__at", F.col("__day").cast("timestamp_ntz"))
+    )
+    # At equal times the version comes first, as it is valid from then on.
+    in_time = Window.partitionBy("__key").orderBy("__at", F.col("__day").asc_nulls_first())
+    dated = (
+        starts.unionByName(days, allowMissingColumns=True)
+        .withColumn("__version", F.last("__version", ignorenulls=True).over(in_time))
+        .filter(F.col("__day").isNotNull() & (F.col("__version.__to").isNull() | (F.col("__version.__to") > F.col("__at"))))
+        .select("__key", "__day", "__version.*")
+    )
+    matched = facts.join(dated, (F.col(key) == F.col("__key")) & (F.col(day) == F.col("__day")), "left")
+    return matched.select(*facts.columns, *columns, version_from)
+
+
 def as_of(history: DataFrame, at: datetime) -> DataFrame:
     """Versions valid at ``at``: ``valid_from <= at < valid_to`` (open versions have no end)."""
     t = ntz_literal(at)

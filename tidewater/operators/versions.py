@@ -1,259 +1,104 @@
 """Versioned tables: every write makes a new version, and old versions stay readable.
 
-Layout below the table folder::
+A version is the rows of some runs (see ``runs``), less the rows that its updates replaced:
 
-    data/<commit folder>/part-*.parquet   data files, never modified or removed
-    log/commit=<n>/part-*.parquet         one row per version
-
-A version is the set of data files listed in its log row. Overwrite lists only its own new
-files, append adds new files to the previous list, update rewrites just the files holding
-matching rows (copy-on-write), and restore lists an older version's files again. Reading a
-version therefore reads exactly its files; no row is ever copied to make an old version
-readable.
-
-The log row is written last: a write that fails part way leaves unreferenced files and no new
-version. Log rows are written with ``errorifexists``, so if two writers race for the same
-version number the second one fails instead of overwriting the first; each writer keeps its
-own view of the log, so one writer at a time is the intended use.
+- overwrite: the rows of its own run only;
+- append: one run more than the version before;
+- update: likewise, with the changed rows in the new run and their former selves in ``replaced``;
+- restore: the runs of the older version again, so nothing is copied.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import uuid
-from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = (
-    "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz, "
-    "base_version bigint, files array<string>, table_schema string"
-)
+from tidewater.operators.runs import RunFolders
+
+REPLACED_SCHEMA = StructType().add("of_run", "long").add("_row_id", "long")
 
 
 class VersionError(ValueError):
     """Raised for a version or time the table cannot be read at."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version's log row. ``files`` is filled in only once the version is read, so
-    listing the history never brings every version's file list to the driver."""
-
-    version: int
-    operation: str
-    num_rows: int
-    committed_at: datetime
-    base_version: int | None
-    files: tuple[str, ...] | None
-    table_schema: str
-
-
 class VersionedTable:
-    """A table kept as a sequence of versions below ``path``.
-
-    ``VersionedTable.create`` starts a new table (nothing is written before its first commit);
-    the constructor and ``open_or_create`` open an existing one.
-    """
+    """A table kept as a sequence of versions below ``path``, which may hold none yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.log_path = f"{self.path}/log"
-        self._known: list[Commit] | None = None
-
-    @classmethod
-    def open_or_create(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """Open the table at ``path``; with nothing there it simply has no versions yet."""
-        table = cls(spark, path)
-        table.commits()
-        return table
-
-    @classmethod
-    def create(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """Start a table with no versions at a new ``path``. Nothing is written until the first
-        commit; the first log row is written with ``errorifexists``, so a path already holding a
-        table makes that commit fail."""
-        table = cls(spark, path)
-        table._known = []
-        return table
-
-    # ------------------------------------------------------------ log
-
-    def commits(self) -> list[Commit]:
-        """All versions, oldest first. The log holds one small row per version; it is read
-        once and then kept up to date by this object's own commits (one writer at a time)."""
-        if self._known is None:
-            try:
-                rows = self._log().drop("files").collect()
-            except AnalysisException as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
-                    raise
-                rows = []
-            commits = [
-                Commit(r.version, r.operation, r.num_rows, r.committed_at, r.base_version, None, r.table_schema)
-                for r in rows
-            ]
-            self._known = sorted(commits, key=lambda c: c.version)
-        return list(self._known)
-
-    def files_of(self, commit: Commit) -> list[str]:
-        """The data files of one version, read from that version's log row only."""
-        if commit.files is None:
-            row = self.spark.read.parquet(f"{self.log_path}/commit={commit.version}").select("files").first()
-            commit = Commit(
-                commit.version, commit.operation, commit.num_rows, commit.committed_at, commit.base_version,
-                tuple(row.files), commit.table_schema,
-            )
-            self._known = [commit if c.version == commit.version else c for c in self.commits()]
-        return list(commit.files)
-
-    def _log(self) -> DataFrame:
-        columns = [c.split()[0] for c in LOG_SCHEMA.split(", ")]
-        return self.spark.read.parquet(self.log_path).filter(F.col("commit") >= 0).select(*columns)
+        self.runs = RunFolders(spark, path)
 
     def history(self) -> DataFrame:
         """One row per version, newest first: version, operation, num_rows, committed_at."""
-        if not self.commits():
-            return self.spark.createDataFrame(
-                [], "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz"
-            )
-        return (
-            self._log()
-            .select("version", "operation", "num_rows", "committed_at")
-            .orderBy(F.col("version").desc())
-        )
-
-    def _commit(self, operation: str, num_rows: int, files: list[str], schema: StructType, base: int | None) -> int:
-        previous = self.commits()
-        version = previous[-1].version + 1 if previous else 0
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        if previous and now <= previous[-1].committed_at:
-            now = previous[-1].committed_at + timedelta(microseconds=1)
-        row = (version, operation, num_rows, now, base, files, schema.json())
-        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/commit={version}")
-        self._known = previous + [Commit(version, operation, num_rows, now, base, tuple(files), schema.json())]
-        return version
-
-    def _write_files(self, df: DataFrame) -> tuple[list[str], int]:
-        """Write ``df`` to a new data folder; return its files and row count."""
-        folder = f"{self.data_path}/{uuid.uuid4().hex}"
-        written = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
-        n = written.get["n"]
-        files = self.spark.read.parquet(folder).inputFiles() if n else []
-        return sorted(files), n
+        rows = [(at, c.operation, c.num_rows, c.committed_at) for at, c in enumerate(self.runs.log())]
+        return self.spark.createDataFrame(
+            rows[::-1], "version bigint, operation string, num_rows bigint, committed_at timestamp_ntz")
 
-    # ------------------------------------------------------------ reads
-
-    def commit_at(self, version: int | None = None) -> Commit:
-        commits = self.commits()
-        if not commits:
-            raise VersionError(f"{self.path} has no versions")
-        if version is None:
-            return commits[-1]
-        for c in commits:
-            if c.version == version:
-                return c
-        raise VersionError(f"{self.path} has no version {version}")
-
-    def latest_files(self) -> list[str]:
-        """The data files of the current version (none for a table without versions)."""
-        commits = self.commits()
-        return self.files_of(commits[-1]) if commits else []
+    def _commit_at(self, version: int | None) -> Row:
+        log = self.runs.log()
+        if not log or (version is not None and not 0 <= version < len(log)):
+            raise VersionError(f"{self.runs.path} has no version {'yet' if version is None else version}")
+        return log[-1 if version is None else version]
 
     def as_of(self, version: int | None = None) -> DataFrame:
         """The table's rows at ``version`` (the latest by default)."""
-        return self._read(self.commit_at(version))
+        return self._rows(self._commit_at(version)).drop("_run", "_row_id")
 
     def as_of_timestamp(self, at: datetime) -> DataFrame:
         """The rows of the last version committed at or before ``at`` (a UTC time without zone,
         like the recorded commit times)."""
-        eligible = [c for c in self.commits() if c.committed_at <= at]
+        eligible = [version for version, c in enumerate(self.runs.log()) if c.committed_at <= at]
         if not eligible:
-            raise VersionError(f"{self.path} has no version committed at or before {at}")
-        return self._read(eligible[-1])
-
-    def _read(self, commit: Commit) -> DataFrame:
-        return self.read_files(commit, self.files_of(commit))
+            raise VersionError(f"{self.runs.path} has no version committed at or before {at}")
+        return self.as_of(eligible[-1])
 
-    def read_files(self, commit: Commit, files) -> DataFrame:
-        """Some of a version's files, read with the version's schema."""
-        schema = StructType.fromJson(json.loads(commit.table_schema))
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*files)
-
-    # ------------------------------------------------------------ writes
+    def _rows(self, commit: Row) -> DataFrame:
+        rows = self.runs.read(commit.runs, StructType.fromJson(json.loads(commit.table_schema)).add("_row_id", "long"))
+        updates = {c._run for c in self.runs.log() if c.operation == "update"}.intersection(commit.runs)
+        if not updates:
+            return rows
+        replaced = self.runs.read(sorted(updates), REPLACED_SCHEMA, "replaced").select(F.col("of_run").alias("_run"), "_row_id")
+        return rows.join(replaced, ["_run", "_row_id"], "left_anti")
 
     def write(self, df: DataFrame, mode: str = "overwrite") -> int:
         """Overwrite or append; returns the new version number."""
-        files, n = self._write_files(df)
-        return self.commit_files(files, n, df.schema, mode)
-
-    def commit_files(
-        self, files: list[str], num_rows: int, schema: StructType, mode: str = "overwrite", operation: str | None = None
-    ) -> int:
-        """Commit data files already written (possibly by a job feeding several tables) as an
-        overwrite (the files are the whole table) or an append; returns the new version."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unsupported mode {mode}")
-        if operation is not None:
-            last = self.commits()[-1].version if self.commits() else None
-            return self._commit(operation, num_rows, list(files), schema, last)
-        commits = self.commits()
-        if mode == "append" and commits:
-            last = commits[-1]
-            return self._commit("append", last.num_rows + num_rows, self.files_of(last) + list(files), schema, last.version)
-        return self._commit(mode if commits else "overwrite", num_rows, list(files), schema, None)
+        run, n = self.runs.write(df.withColumn("_row_id", F.monotonically_increasing_id()))
+        before = self.runs.log()[-1] if mode == "append" and self.runs.log() else Row(num_rows=0, runs=[])
+        self.runs.finish(run, mode, before.num_rows + n, [*before.runs, run], df.schema)
+        return len(self.runs.log()) - 1
 
     def update(self, assignments: dict[str, Column], where: Column) -> int:
         """Set columns of rows matching ``where``; a NULL predicate does not match.
 
-        Only files that hold a matching row are rewritten.
+        Only matching rows are written: as they are now, and as the ids of those they replace.
         """
-        last = self.commit_at()
-        current = self._read(last)
-        touched = {
-            r.file_name
-            for r in current.filter(where).select(F.col("_metadata.file_name").alias("file_name")).distinct().collect()
-        }
-        current_files = self.files_of(last)
-        keep = [f for f in current_files if os.path.basename(f) not in touched]
-        rewrite = [f for f in current_files if os.path.basename(f) in touched]
-        new_files: list[str] = []
-        if rewrite:
-            schema = StructType.fromJson(json.loads(last.table_schema))
-            old = self.spark.read.schema(schema).parquet(*rewrite)
-            matched = F.coalesce(where, F.lit(False))
-            updated = old.select(
-                *[
-                    (F.when(matched, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
-                    for c in old.columns
-                ]
-            )
-            new_files, _ = self._write_files(updated)
-        return self._commit("update", last.num_rows, keep + new_files, current.schema, last.version)
+        last = self._commit_at(None)
+        matching = self._rows(last).filter(where)
+        run, _ = self.runs.write(matching.withColumns(assignments).drop("_run").withColumn("_row_id", F.monotonically_increasing_id()))
+        self.runs.write(matching.select(F.col("_run").alias("of_run"), "_row_id"), "replaced", run=run)
+        self.runs.finish(run, "update", last.num_rows, [*last.runs, run], StructType.fromJson(json.loads(last.table_schema)))
+        return len(self.runs.log()) - 1
 
     def compact(self, target_files: int = 1) -> int:
-        """Rewrite the current version's files into ``target_files`` files as a new version.
+        """Write the current rows as one run of ``target_files`` files, as a new version with the same rows.
 
-        The rows do not change; earlier versions keep their own files. ``coalesce`` merges read
-        splits without a shuffle.
+        Earlier versions keep their own files. ``coalesce`` merges read splits without a shuffle.
         """
-        last = self.commit_at()
-        current = self._read(last)
-        files, n = self._write_files(current.coalesce(max(1, target_files)))
-        return self._commit("compact", n, files, current.schema, last.version)
+        rows = self.as_of().coalesce(max(1, target_files))
+        run, n = self.runs.write(rows.withColumn("_row_id", F.monotonically_increasing_id()))
+        self.runs.finish(run, "compact", n, [run], rows.schema)
+        return len(self.runs.log()) - 1
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version; later versions stay readable."""
-        target = self.commit_at(version)
-        return self._commit("restore", target.num_rows, self.files_of(target), self._read(target).schema, target.version)
+        target = self._commit_at(version)
+        number = self.runs.log()[-1]._run + 1
+        self.runs.finish(number, "restore", target.num_rows, target.runs, StructType.fromJson(json.loads(target.table_schema)))
+        return len(self.runs.log()) - 1

@@ -44,7 +44,7 @@ def clarity_price_versions(spark: SparkSession, data_dir: str, through_update: b
     ``SI2_old`` and 3 restores version 1. With ``through_update`` the restore is left out.
     """
     result = average_price_by_clarity(read_table(spark, data_dir, "gems"))
-    table = VersionedTable.create(spark, fresh_path(spark, "clarity_prices"))
+    table = VersionedTable(spark, fresh_path(spark, "clarity_prices"))
     table.write(result, "overwrite")
     table.write(result, "append")
     table.update({"clarity": F.lit("SI2_old")}, F.col("clarity") == "SI2")
@@ -66,7 +66,7 @@ def gems_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def gems_timestamp_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clarity price table as of the commit time of version 1."""
     table = clarity_price_versions(spark, data_dir)
-    return table.as_of_timestamp(table.commit_at(1).committed_at)
+    return table.as_of_timestamp(table.history().filter("version = 1").first().committed_at)
 
 
 def gems_restore_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import changed, parse_money
-from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step
+from tidewater.operators.scd import Scd2History, as_of, current, latest_per_key, scd0_step, scd1_step, scd3_step, with_version_at
 from tidewater.operators.versions import VersionedTable
+from tidewater.plans.warehouse import built_review_facts
 from tidewater.sources.storage import fresh_path, lake_path
 from tidewater.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def build_history(spark: SparkSession, data_dir: str, strategy: str) -> DataFram
 
 def history_from_extracts(spark: SparkSession, extracts: DataFrame, strategy: str) -> DataFrame:
     """Apply the runs of ``extracts`` in time order to a new history; return all versions."""
-    history = Scd2History.create(spark, fresh_path(spark, f"listing_history_{strategy}"), "id", LISTING_COLUMNS)
+    history = Scd2History(spark, fresh_path(spark, f"listing_history_{strategy}"), "id", LISTING_COLUMNS)
     options = (
         {"strategy": "timestamp", "hard_deletes": True}
         if strategy == "timestamp"
@@ -82,7 +83,7 @@ def apply_new_extract_runs(
     """Bring a stored listing history up to date: apply, in time order, only the extract runs
     later than the last one it holds. This is the nightly form of the history jobs; running it
     again with no new run does nothing. Returns the run times applied."""
-    history = Scd2History.open_or_create(spark, history_path, "id", LISTING_COLUMNS)
+    history = Scd2History(spark, history_path, "id", LISTING_COLUMNS)
     applied = history.applied_runs()
     last = applied[-1] if applied else None
     options = (
@@ -113,7 +114,7 @@ def stored_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = lake_path(spark, "history", f"listings_timestamp_{key}")
     extracts = _extracts(spark, data_dir)
     apply_new_extract_runs(spark, extracts, path, "timestamp")
-    history = Scd2History.open_or_create(spark, path, "id", LISTING_COLUMNS)
+    history = Scd2History(spark, path, "id", LISTING_COLUMNS)
     return history.versions(history.history_schema(extracts.select(*LISTING_COLUMNS)))
 
 
@@ -128,9 +129,19 @@ def listings_snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(stored_listing_history(spark, data_dir)).select(*LISTING_COLUMNS, "valid_from")
 
 
+def reviews_with_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review fact with the room type, price and host its listing had on the day of the review.
+
+    They are NULL if the listing history has no version for that moment.
+    """
+    facts = built_review_facts(spark, data_dir).select("review_id", "listing_id", "review_date", "review_sentiment")
+    history = build_history(spark, data_dir, "timestamp").withColumnRenamed("id", "listing_id")
+    return with_version_at(facts, history, "listing_id", "review_date", ("room_type", "price", "host_id"))
+
+
 def _apply_runs(spark: SparkSession, data_dir: str, name: str, step) -> DataFrame:
     extracts = _extracts(spark, data_dir)
-    table = VersionedTable.create(spark, fresh_path(spark, name))
+    table = VersionedTable(spark, fresh_path(spark, name))
     for run_at in extract_runs(extracts):
         step(table, run_snapshot(extracts, run_at), run_at)
     return table.as_of()
@@ -140,7 +151,7 @@ def listings_scd0(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only listing dimension: each run appends listings not seen before."""
 
     def step(table: VersionedTable, snapshot: DataFrame, run_at: datetime) -> None:
-        if table.commits():
+        if table.runs.log():
             table.write(scd0_step(table.as_of(), snapshot, "id"), "append")
         else:
             table.write(snapshot, "overwrite")
@@ -152,7 +163,7 @@ def listings_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite-in-place listing dimension: each run replaces the values of its listings."""
 
     def step(table: VersionedTable, snapshot: DataFrame, run_at: datetime) -> None:
-        dim = table.as_of() if table.commits() else snapshot.limit(0)
+        dim = table.as_of() if table.runs.log() else snapshot.limit(0)
         table.write(scd1_step(dim, snapshot, "id"), "overwrite")
 
     return _apply_runs(spark, data_dir, "listings_scd1", step)
@@ -162,7 +173,7 @@ def listings_scd3_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing price dimension with the previous price and when it changed."""
 
     def step(table: VersionedTable, snapshot: DataFrame, run_at: datetime) -> None:
-        if table.commits():
+        if table.runs.log():
             dim = table.as_of()
         else:
             dim = spark.createDataFrame([], "id bigint, price string, previous_price string, changed_at timestamp_ntz")

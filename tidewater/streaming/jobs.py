@@ -14,7 +14,7 @@ from tidewater.plans.warehouse import review_facts, reviews_staging
 from tidewater.sources.tables import INVOICE_SCHEMA, REVIEWS_SCHEMA
 
 
-def _replace_with(table_path: str):
+def replace_with(table_path: str):
     """A batch writer that makes the batch (the full result so far) the table's new version.
 
     Each batch is committed as a version of a versioned table, so readers switch from one
@@ -23,7 +23,7 @@ def _replace_with(table_path: str):
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        VersionedTable.open_or_create(batch.sparkSession, table_path).write(batch, "overwrite")
+        VersionedTable(batch.sparkSession, table_path).write(batch, "overwrite")
 
     return write
 
@@ -33,7 +33,7 @@ def read_replaced_table(spark: SparkSession, table_path: str) -> DataFrame:
     return VersionedTable(spark, table_path).as_of()
 
 
-def _start(spark: SparkSession, start, state_partitions: int | None) -> StreamingQuery:
+def start_stateful(spark: SparkSession, start, state_partitions: int | None) -> StreamingQuery:
     """Start a stateful query with ``state_partitions`` state partitions.
 
     Spark fixes a stateful query's partition count in its checkpoint at the first start, from
@@ -76,11 +76,11 @@ def word_count_stream(
     counts = count_words(words_of_records(text_records(spark, landing_dir), "value"))
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_replace_with(table_path))
+        .foreachBatch(replace_with(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
     )
-    return _start(spark, writer.start, state_partitions)
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def invoice_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -120,11 +120,11 @@ def store_totals_stream(
     writer = (
         store_totals(invoice_stream(spark, landing_dir))
         .writeStream.outputMode("complete")
-        .foreachBatch(_replace_with(table_path))
+        .foreachBatch(replace_with(table_path))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
     )
-    return _start(spark, writer.start, state_partitions)
+    return start_stateful(spark, writer.start, state_partitions)
 
 
 def review_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
