@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from tidewater.operators.incremental import IncrementalTable, SchemaChangeError, replay_high_water
 
 SCHEMA = "k int, day date, load_day date"
@@ -32,7 +33,9 @@ def test_replay_equals_sequential_loads(spark):
         (6, D(2024, 1, 3), D(2024, 1, 3)), (7, D(2024, 1, 7), D(2024, 1, 4)), (8, D(2024, 1, 7), D(2024, 1, 4)),
     ]
     df = _rows(spark, rows)
-    replayed = sorted(r.k for r in replay_high_water(df, "load_day", "day").collect())
+    replay = replay_high_water(df, "load_day", "day")
+    assert "BroadcastHashJoin" in plan_text(replay) and "Exchange hashpartitioning" not in plan_text(replay)
+    replayed = sorted(r.k for r in replay.collect())
     table = IncrementalTable(spark, "dev", "hw_sequence")
     table.rebuild(df.limit(0))
     for day in sorted({r[2] for r in rows}):
@@ -117,3 +120,11 @@ def test_lost_mark_is_rebuilt_from_the_data(spark):
     # A load whose mark update was lost: rows appended without the mark.
     spark.createDataFrame([(2, D(2024, 1, 9), None)], SCHEMA).write.insertInto(table.name)
     assert table.stored_max("day") == D(2024, 1, 9) and table.stored_rows() == 2
+
+
+def test_full_daily_build_uses_the_tasks_asked_for(spark):
+    """A single hot day is spread over as many files as there are tasks."""
+    table = IncrementalTable(spark, "dev", "one_hot_day", partition_by=("day",))
+    rows = spark.range(2000).selectExpr("id AS k", "date'2024-01-01' AS day")
+    files = table.rebuild(rows, write_tasks=20).select(F.input_file_name().alias("f")).distinct().count()
+    assert files > 10 and table.read().count() == 2000

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import date_literal
+from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.quality import schema_changes, schema_differences
 from tidewater.sources.catalog import qualified, read_catalog_table, save_table, table_exists
+from tidewater.sources.storage import fresh_path
 
 
 class SchemaChangeError(ValueError):
@@ -130,15 +132,15 @@ class IncrementalTable:
         save_table(stats, self.namespace, self.mark_table)
         self._mark = None
 
-    def _write(self, df: DataFrame, mode: str, full: bool = False) -> None:
+    def _write(self, df: DataFrame, mode: str, write_tasks: int | None = None) -> None:
         """Write ``df`` and, for a watermarked table, update the mark from the write's metrics."""
         if not self.watermark:
-            save_table(self._balanced(df, full), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
+            save_table(self._balanced(df, write_tasks), self.namespace, self.table, mode=mode, partition_by=self.partition_by)
             return
         metrics = Observation(f"mark_{uuid.uuid4().hex}")
         # Observed after the shuffle, in the writing stage: a map stage run again after a lost
         # executor would count its rows twice, the final stage counts each partition once.
-        observed = self._balanced(df, full).observe(
+        observed = self._balanced(df, write_tasks).observe(
             metrics, F.max(self.watermark).alias("value"), F.count(F.lit(1)).alias("rows")
         )
         old = self._stored_mark() if mode == "append" else None
@@ -155,9 +157,13 @@ class IncrementalTable:
 
     # ------------------------------------------------------------ loads
 
-    def rebuild(self, df: DataFrame) -> DataFrame:
-        """Replace the table with ``df`` and record its schema: a first build or a full refresh."""
-        self._write(df, "overwrite", full=True)
+    def rebuild(self, df: DataFrame, write_tasks: int = 1) -> DataFrame:
+        """Replace the table with ``df`` and record its schema: a first build or a full refresh.
+
+        A partitioned table is written by ``write_tasks`` tasks, or as many as the session shuffles into
+        if that is more; let it follow the size of the input (see ``layout.files_for``).
+        """
+        self._write(df, "overwrite", max(write_tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
         self._record_schema(df.schema)
         return self.read()
 
@@ -244,20 +250,18 @@ class IncrementalTable:
         stored = self.read()
         return stored.filter((F.col(col) >= date_literal(start)) & (F.col(col) < date_literal(end)))
 
-    def _balanced(self, df: DataFrame, full: bool = False) -> DataFrame:
+    def _balanced(self, df: DataFrame, write_tasks: int | None = None) -> DataFrame:
         """Arrange rows for a partitioned write so each partition value gets few files.
 
         A load of a few partition values is rebalanced on them and sized by adaptive execution.
-        A full build is range-partitioned on (partition values, row hash) into the session's
-        shuffle partition count: each task writes a contiguous run of values, so a value gets
-        one file (a value holding many rows is split across tasks by the hash) and the write
-        runs on every core.
+        A full build is range-partitioned on (partition values, row hash) into ``write_tasks``
+        tasks: each writes a contiguous run of values, so a value gets one file (a value holding
+        many rows is split across tasks by the hash) and the write runs on every core.
         """
         if not self.partition_by:
             return df
-        if full:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            return df.repartitionByRange(tasks, *self.partition_by, F.xxhash64(*df.columns))
+        if write_tasks:
+            return df.repartitionByRange(write_tasks, *self.partition_by, F.xxhash64(*df.columns))
         return df.hint("rebalance", *self.partition_by)
 
 
@@ -269,8 +273,8 @@ def replay_high_water(rows: DataFrame, batch_col: str, order_col: str) -> DataFr
     The stored maximum before a batch is the largest ``order_col`` of all earlier batches
     (a row either was loaded or was not above the maximum already), so one job computes what
     thousands of small loads would: a per-batch summary (one row per batch), a running maximum
-    over it, and a join back (a broadcast join once adaptive execution has measured the
-    summary). If the first batch held only NULL values, nothing later loads.
+    over it, and a join back. The summary is stored first, so that its size is known and the rows
+    need not be shuffled to join it. If the first batch held only NULL values, nothing later loads.
     """
     per_batch = rows.groupBy(batch_col).agg(F.max(order_col).alias("__batch_max"))
     # One row per batch (a load day): small however large the batches are.
@@ -284,9 +288,10 @@ def replay_high_water(rows: DataFrame, batch_col: str, order_col: str) -> DataFr
         .isNotNull()
         .alias("__first_has_max"),
     )
-    # No explicit broadcast: checking the size here would compute the batch summary twice.
-    # Adaptive execution measures the summary when it is built and broadcasts it if small.
-    joined = rows.join(marks, rows[batch_col] == marks["__batch"])
+    path = fresh_path(rows.sparkSession, "load_marks")
+    marks.write.parquet(path)
+    stored = broadcast_if_small(rows.sparkSession.read.schema(marks.schema).parquet(path))
+    joined = rows.join(stored, rows[batch_col] == stored["__batch"])
     loaded = joined.filter(
         F.col("__first") | (F.col("__first_has_max") & (F.col(order_col) > F.col("__stored_max")))
     )

@@ -88,10 +88,6 @@ def partitioned_write(df: DataFrame, namespace: str, table: str, cols: Sequence[
 
 # ---------------------------------------------------------------- clustering
 
-# Values drawn to place range edges on a text column.
-TEXT_SAMPLE_SIZE = 20_000
-
-
 def _sortable_number(c: Column, dtype: str) -> Column:
     """A number that orders like a numeric, date or time column."""
     if dtype.startswith("timestamp"):
@@ -108,20 +104,14 @@ def _range_bucket(df: DataFrame, col: str, dtype: str, buckets: int, relative_er
     the range numbers are then stretched over the whole span, so a column with few distinct
     values still reaches the top bits of the Z value instead of only its lowest ones.
 
-    Numbers and times get their edges from approximate quantiles. Text gets them from whole
-    values of a bounded random sample (a top-k on a random key, so only the sample reaches the
-    driver); the edges are compared with the whole text, never a prefix.
+    Numbers and times get their edges from approximate quantiles. For text, the distinct values are
+    range-partitioned and the smallest of each partition is an edge, so only the edges leave the
+    cluster; they are compared with the whole text, never a prefix.
     """
     if dtype == "string":
-        sample = (
-            df.select(F.col(col).alias("v"))
-            .where(F.col("v").isNotNull())
-            .orderBy(F.rand(17))
-            .limit(TEXT_SAMPLE_SIZE)
-            .collect()
-        )
-        values = sorted(r.v for r in sample)
-        edges = sorted({values[len(values) * i // buckets] for i in range(1, buckets)}) if values else []
+        ranges = df.select(F.col(col).alias("v")).dropna().distinct().repartitionByRange(buckets, "v")
+        smallest = ranges.groupBy(F.spark_partition_id()).agg(F.min("v").alias("v")).select("v").collect()
+        edges = sorted(row.v for row in smallest)
         key = F.col(col)
         edge_array = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<string>")
     else:

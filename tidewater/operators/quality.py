@@ -12,12 +12,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.columns import ntz_literal, wall_clock_micros
-from tidewater.sources.catalog import read_catalog_table, save_table
+from tidewater.sources.catalog import drop_table, ensure_namespace, read_catalog_table, save_table
+from tidewater.sources.storage import fresh_path
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -210,6 +211,36 @@ def check_expected_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def differing_copies(first: DataFrame, second: DataFrame, first_copies: str, second_copies: str) -> DataFrame:
+    """Distinct rows that two tables of the same columns hold in different numbers, with both numbers.
+
+    Equal rows of both tables meet in one aggregation, which counts repeats within each task first.
+    """
+    sides = first.withColumns({first_copies: F.lit(1), second_copies: F.lit(0)}).unionByName(
+        second.withColumns({first_copies: F.lit(0), second_copies: F.lit(1)}))
+    return sides.groupBy(*first.columns).agg(
+        F.sum(first_copies).alias(first_copies), F.sum(second_copies).alias(second_copies),
+    ).filter(F.col(first_copies) != F.col(second_copies))
+
+
+def set_aside(df: DataFrame, failed: Column, passed_table: str, failed_table: str) -> tuple[DataFrame, DataFrame]:
+    """Store rows for which ``failed`` is true in the quarantine and the others as a clean table; return both.
+
+    One job writes each row once, into a folder for its side, and the tables are then put on these
+    folders: ``dev.<passed_table>`` and ``quarantine.<failed_table>``. An earlier pair is replaced.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, passed_table)
+    df.withColumn("__failed", F.coalesce(failed, F.lit(False))).write.partitionBy("__failed").parquet(path)
+    tables = []
+    for namespace, table, side in (("dev", passed_table, "false"), ("quarantine", failed_table, "true")):
+        drop_table(spark, namespace, table)
+        spark.catalog.createTable(
+            f"{ensure_namespace(spark, namespace)}.{table}", path=f"{path}/__failed={side}", source="parquet", schema=df.schema)
+        tables.append(read_catalog_table(spark, namespace, table))
+    return tables[0], tables[1]
+
+
 # ---------------------------------------------------------------- freshness
 
 FRESHNESS_SCHEMA = "source string, newest timestamp_ntz, age_hours double, status string, all_fresh boolean"

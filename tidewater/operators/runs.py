@@ -23,10 +23,6 @@ from pyspark.sql.types import StructType
 LOG_SCHEMA = "_run bigint, operation string, num_rows bigint, committed_at timestamp_ntz, runs array<bigint>, table_schema string"
 
 
-def missing_path(error: AnalysisException) -> bool:
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
 class RunFolders:
     """The runs of one table. One writer at a time; two that race get different numbers."""
 
@@ -38,13 +34,10 @@ class RunFolders:
     def log(self) -> list[Row]:
         """One row per finished run, oldest first."""
         if self._log is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").collect()
-            except AnalysisException as error:
-                if not missing_path(error):
-                    raise
-                rows = []
-            self._log = sorted(rows, key=lambda row: row._run)
+            # A table's first reader starts its log with an empty entry, so that there is one to read.
+            start = self.spark.createDataFrame([], LOG_SCHEMA).drop("_run")
+            start.write.mode("ignore").parquet(f"{self.path}/log/_run=-1")
+            self._log = sorted(self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").collect(), key=lambda row: row._run)
         return self._log
 
     def write(self, df: DataFrame, folder: str = "rows", partition_by: Sequence[str] = (), run: int | None = None) -> tuple[int, int]:
@@ -78,9 +71,4 @@ class RunFolders:
         full = StructType([*schema.fields]).add("_run", "long")
         if not runs:
             return self.spark.createDataFrame([], full)
-        try:
-            return self.spark.read.schema(full).parquet(f"{self.path}/{folder}").filter(F.col("_run").isin(list(runs)))
-        except AnalysisException as error:
-            if not missing_path(error):
-                raise
-            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(f"{self.path}/{folder}").filter(F.col("_run").isin(list(runs)))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.incremental import IncrementalTable, replay_high_water
+from tidewater.operators.layout import files_for, input_bytes
+from tidewater.operators.quality import differing_copies
 from tidewater.plans.warehouse import FACTS_SQL, built_review_facts, review_facts, reviews_staging
 from tidewater.sources.tables import read_table
 
@@ -72,6 +74,15 @@ def review_facts_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def review_facts_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that the day-by-day loads left out or hold too often, compared with a full rebuild.
+
+    Daily loads skip reviews that land late; this tells when a full refresh is due, and for which rows.
+    """
+    incremental = review_facts_high_water(spark, data_dir)
+    return differing_copies(incremental, review_facts_full_refresh(spark, data_dir), "incremental_copies", "full_copies")
+
+
 def review_facts_schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between an incoming fact batch and the stored fact table; the load runs
     only when there are none."""
@@ -95,7 +106,8 @@ def review_facts_daily_backfill(
 
 def daily_review_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per review-date partition of the daily fact table, built in full."""
-    stored = daily_fact_table(spark).rebuild(built_review_facts(spark, data_dir))
+    size, _ = input_bytes(read_table(spark, data_dir, "reviews"))
+    stored = daily_fact_table(spark).rebuild(built_review_facts(spark, data_dir), write_tasks=files_for(size))
     return stored.groupBy("review_date").agg(F.count(F.lit(1)).alias("reviews"))
 
 
@@ -139,3 +151,11 @@ REVIEW_FACTS_SCHEMA_GUARD_SQL = """
            CAST(NULL AS VARCHAR) AS actual_type, CAST(NULL AS VARCHAR) AS change
     WHERE false
 """
+
+REVIEW_FACTS_DRIFT_SQL = f"""
+    SELECT review_id, listing_id, review_date, reviewer_name, review_text, review_sentiment,
+           sum(incremental) AS incremental_copies, sum(complete) AS full_copies
+    FROM (SELECT *, 1 AS incremental, 0 AS complete FROM ({REVIEW_FACTS_HIGH_WATER_SQL})
+          UNION ALL BY NAME SELECT *, 0 AS incremental, 1 AS complete FROM ({FACTS_SQL}))
+    GROUP BY ALL HAVING sum(incremental) <> sum(complete)
+"""

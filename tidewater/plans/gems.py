@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import parse_number
+from tidewater.operators.profile import profile_columns, with_types
 from tidewater.operators.versions import VersionedTable
 from tidewater.sources.catalog import read_catalog_table, save_table
 from tidewater.sources.storage import fresh_path
@@ -37,6 +38,20 @@ def avg_price_by_clarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog_table(spark, "dev", "avg_price_by_clarity").orderBy(F.col("avg_price").desc())
 
 
+def import_gems(landed: DataFrame) -> DataFrame:
+    """Store landed gems as a table with the column types their values show; return the columns' profile.
+
+    The profile has one row per column. It is stored and read for the types, so values are read once
+    to find them and once to write the table.
+    """
+    spark = landed.sparkSession
+    save_table(profile_columns(landed), "raw", "gem_columns")
+    profile = read_catalog_table(spark, "raw", "gem_columns")
+    types = {row.column_name: row.data_type for row in profile.collect()}
+    save_table(with_types(landed, types), "raw", "gems_imported")
+    return profile
+
+
 def clarity_price_versions(spark: SparkSession, data_dir: str, through_update: bool = False) -> VersionedTable:
     """A new versioned clarity price table after write, append, update and restore.
 
@@ -107,3 +122,14 @@ GEMS_TWICE_SQL = f"""
     WITH r AS ({AVG_PRICE_BY_CLARITY_SQL})
     SELECT clarity, avg_price FROM r UNION ALL SELECT clarity, avg_price FROM r
 """
+
+
+# The profile of the gems table as text, one SELECT per column.
+GEM_COLUMNS_SQL = " UNION ALL ".join(f"""
+    SELECT {position}::INTEGER AS position, '{name}' AS column_name,
+           CASE WHEN count(v) > 0 AND bool_and(regexp_full_match(trim(v), '-?[0-9]+') AND TRY_CAST(trim(v) AS BIGINT) IS NOT NULL) THEN 'bigint'
+                WHEN count(v) > 0 AND bool_and(regexp_full_match(trim(v), '-?[0-9]+([.][0-9]+)?')) THEN 'double'
+                ELSE 'string' END AS data_type,
+           count(*) - count(v) AS missing, count(DISTINCT v) AS distinct_values
+    FROM (SELECT nullif({name}::VARCHAR, '') AS v FROM gems)"""
+    for position, name in enumerate(("gem_id", "carat", "cut", "color", "clarity", "depth", "price"), 1))

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.quality import set_aside
 from tidewater.sources.catalog import read_catalog_table, save_table
 from tidewater.sources.tables import read_table
 
+# Header and lines may differ by less than a cent from rounding.
+AMOUNT_TOLERANCE = 0.005
+
 HEADER_COLUMNS = ("InvoiceNumber", "CreatedTime", "StoreID", "PosID", "CustomerType", "PaymentMethod", "DeliveryType")
 ADDRESS_COLUMNS = ("City", "State", "PinCode")
 ITEM_COLUMNS = ("ItemCode", "ItemDescription", "ItemPrice", "ItemQty", "TotalValue")
@@ -66,6 +70,36 @@ ITEMS_BOUGHT_TOGETHER_SQL = """
 """
 
 
+def invoice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose header disagrees with their line items, in number or in amount.
+
+    They are set aside whole, lines included, and the others are stored as the clean table that sales are
+    reported from. Replayed invoices count once. A header without the number or amount disagrees.
+    """
+    lines = F.coalesce(F.size("InvoiceLineItems"), F.lit(0)).cast("bigint")
+    amounts = F.filter("InvoiceLineItems.TotalValue", lambda value: value.isNotNull())
+    total = F.coalesce(F.aggregate(amounts, F.lit(0.0), lambda so_far, value: so_far + value), F.lit(0.0))
+    items_differ = ~F.col("NumberOfItems").eqNullSafe(lines)
+    total_differs = F.coalesce(F.abs(F.col("TotalAmount") - total) > AMOUNT_TOLERANCE, F.lit(True))
+    _, differing = set_aside(
+        read_table(spark, data_dir, "invoices").distinct(), items_differ | total_differs, "clean_invoices", "differing_invoices")
+    return differing.select(
+        "InvoiceNumber", "StoreID", "NumberOfItems", lines.alias("lines"), "TotalAmount", total.alias("lines_total"),
+        items_differ.alias("items_differ"), total_differs.alias("total_differs"))
+
+
+INVOICE_AUDIT_SQL = """
+    WITH judged AS (
+        SELECT InvoiceNumber, StoreID, NumberOfItems, coalesce(len(InvoiceLineItems), 0) AS lines, TotalAmount,
+               coalesce(list_sum(list_transform(InvoiceLineItems, lambda item: item.TotalValue)), 0) AS lines_total
+        FROM (SELECT DISTINCT * FROM invoices)),
+    flagged AS (
+        SELECT *, NumberOfItems IS DISTINCT FROM lines AS items_differ,
+               coalesce(abs(TotalAmount - lines_total) > 0.005, true) AS total_differs FROM judged)
+    SELECT * FROM flagged WHERE items_differ OR total_differs
+"""
+
+
 def invoice_lines_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all invoices in one batch run and replace the stored line table."""
     save_table(invoice_lines(read_table(spark, data_dir, "invoices")), "dev", "invoice_line_items")
