@@ -27,7 +27,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 # Texts of a bucket that all others in it are compared with first.
 HUBS = 4
-SKETCH_REGISTERS, SKETCH_BITS = 128, 4
+# Hashed bits of registers that tell texts apart which share a bucket but are not similar enough.
+SKETCH_REGISTERS, SKETCH_BITS = 1024, 4
 # Shingles of compared texts that a task keeps for its next pairs.
 REMEMBERED_SHINGLES = 5_000_000
 
@@ -116,8 +117,8 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sketches(signatures: np.ndarray) -> np.ndarray:
-    """Four hashed bits of 128 registers as eight numbers: the first bits of all, then the second bits and so on."""
-    hashed = mixed(np.ascontiguousarray(signatures[:, :SKETCH_REGISTERS]).view("u8"))
+    """Four hashed bits of each register as 64-bit numbers: the first bits of all, then the second bits and so on."""
+    hashed = mixed(np.ascontiguousarray(signatures).view("u8"))
     bits = [np.packbits((hashed >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1) for i in range(SKETCH_BITS)]
     return np.ascontiguousarray(np.concatenate(bits, axis=1)).view("i8")
 
@@ -146,7 +147,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def sign_texts(rows: DataFrame) -> DataFrame:
-    """Number of shingles, sketch and band keys of each ``node``'s ``text``; none for a text without words."""
+    """The band keys of each ``node``'s ``text``; none for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -156,12 +157,27 @@ def sign_texts(rows: DataFrame) -> DataFrame:
             bags = [shingle_bag(x, hashes) for x in batch.column("text").to_pylist()]
             full = np.array([i for i, (elements, _) in enumerate(bags) if len(elements)], "i8")
             signatures = bag_signatures([bags[i] for i in full], BANDS * ROWS)
-            numbers = [pa.array(list(x), pa.list_(pa.int64())) for x in (sketches(signatures), band_keys(signatures, BANDS))]
-            sizes = pa.array([int(bags[i][1].sum()) for i in full], pa.int64())
+            keys = pa.array(list(band_keys(signatures, BANDS)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(full)), keys], ["node", "keys"])
+
+    return rows.select("node", "text").mapInArrow(sign, "node binary, keys array<bigint>")
+
+
+def sketch_texts(texts: DataFrame) -> DataFrame:
+    """Number of shingles and sketch of each ``node``'s ``text``, which must have words."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in in_slices(batches, 64):
+            if len(hashes) > 500_000:
+                hashes.clear()
+            bags = [shingle_bag(x, hashes) for x in batch.column("text").to_pylist()]
+            found = sketches(bag_signatures(bags, SKETCH_REGISTERS))
+            sizes = pa.array([int(counts.sum()) for _, counts in bags], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(pa.array(full)), sizes, *numbers], ["node", "size", "sketch", "keys"])
+                [batch.column("node"), sizes, pa.array(list(found), pa.list_(pa.int64()))], ["node", "size", "sketch"])
 
-    return rows.select("node", "text").mapInArrow(sign, "node binary, size bigint, sketch array<bigint>, keys array<bigint>")
+    return texts.select("node", "text").mapInArrow(sketch, "node binary, size bigint, sketch array<bigint>")
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
@@ -188,11 +204,13 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
 
 
 def remaining_pairs(
-    shared: DataFrame, signed: DataFrame, roots: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    shared: DataFrame, texts: DataFrame, roots: DataFrame, compared: DataFrame, least: float) -> DataFrame:
     """Pairs that share a bucket but were neither ``compared`` nor brought into one component.
 
     In each bucket the members outside its largest component meet all members of other components, so
-    that no possible link is left out. Pairs whose sizes or sketches rule out a link are not made.
+    that no possible link is left out. Pairs whose sizes or sketches rule out a link are not made. The
+    sketches are made for these texts alone. They are long enough to tell a similarity of 0.75 from
+    0.8, as a large group of texts may be that much alike without any links.
     """
     placed = shared.filter("members > 2").join(roots, "node", "left").select(
         "key", "node", F.coalesce("root", "node").alias("root"))
@@ -201,9 +219,10 @@ def remaining_pairs(
         .groupBy("key").agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("components"))
         .filter("components > 1").select("key", F.col("largest.root").alias("largest"))
     )
-    unsettled = stored(
-        placed.join(largest, "key").withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
-        .join(signed.select("node", "size", "sketch").dropDuplicates(["node"]), "node"), "unsettled_buckets")
+    apart = stored(
+        placed.join(largest, "key").withColumn("outside", F.col("root") != F.col("largest")).drop("largest"), "unsettled_buckets")
+    known = stored(sketch_texts(texts.join(apart.select("node").distinct(), "node", "left_semi")), "sketches")
+    unsettled = apart.join(known, "node")
     x, y = unsettled.filter("outside").alias("x"), unsettled.alias("y")
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
                    & (~F.col("y.outside") | (F.col("x.node") > F.col("y.node")))
@@ -282,7 +301,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         (F.col("d.node") == F.col("h.node")) & F.col("d.doc_id").eqNullSafe(F.col("h.holder")), "left_semi",
     ).select("node", "text").dropDuplicates(["node"]), "compared_texts")
     roots = connected_components(stored(verified_links(pairs, texts, least), "links"))
-    missed = stored(remaining_pairs(shared, signed, roots, pairs, least), "remaining_pairs")
+    missed = stored(remaining_pairs(shared, texts, roots, pairs, least), "remaining_pairs")
     links = stored(verified_links(missed, texts, least), "further_links")
     if not links.isEmpty():
         roots = merged_components(roots, links)
