@@ -31,7 +31,8 @@ MAX_FEATURES = 5_000
 # Lengths of the shortest and the longest run.
 RUNS = (3, 6)
 DAMPING_WORDS = 20
-REMEMBERED_WORDS = 500_000
+# A task remembers the scores of words that have so many letters together.
+REMEMBERED_LETTERS = 1_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -80,15 +81,17 @@ class ToxicityModel:
         self.weights = np.zeros(buckets)
         self.weights[list(weights)] = list(weights.values())
         self.memo: dict[str, float] = {}
+        self.held = 0
 
     def scores(self, texts: list[str | None]) -> list[float]:
         """Probability of each text; what a word adds is remembered."""
         rates = [word_rates(text) for text in texts]
-        if len(self.memo) > REMEMBERED_WORDS:
-            self.memo.clear()
+        if self.held > REMEMBERED_LETTERS:
+            self.memo, self.held = {}, 0
         if new := list(set().union(*rates).difference(self.memo)):
             features, places = character_runs(new, self.buckets)
             self.memo.update(zip(new, np.bincount(places, self.weights[features], len(new)).tolist()))
+            self.held += sum(map(len, new))
         totals = (self.intercept + math.fsum(rate * self.memo[word] for word, rate in x.items()) for x in rates)
         return [1 / (1 + math.exp(-max(-500.0, min(500.0, total)))) for total in totals]
 
