@@ -230,6 +230,9 @@ def test_classifiers_on_held_out_texts(spark):
     train, test = docs.filter("doc_id < 80"), docs.filter("doc_id >= 80")
     found = language_id.identify_languages(test, language_id.learn_languages(train)).collect()
     assert all(r["lang_pred"] == rows[r["doc_id"]][2] for r in found)
+    signs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(("½ ² ①", "x²", "Ⅷ ٣"))], SCHEMA)
+    none = language_id.identify_languages(signs, language_id.learn_languages(train)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in none] == [True, False, True]
     labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
     scores = toxicity.score_toxicity(test, toxicity.learn_toxicity(train, labels)).collect()
     assert all(r["predicted"] == (r["doc_id"] % 3 == 0) for r in scores)

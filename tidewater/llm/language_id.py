@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,7 +19,9 @@ UNDETERMINED = "und"
 MAX_LABELLED = 20_000
 MAX_ENTRIES = 50_000
 LONGEST_RUN = 5
-LETTERS = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and superscript digits count as word characters to ``\w``, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 
 
 class LanguageModel:
