@@ -53,10 +53,9 @@ def test_compaction_is_a_new_version_with_the_same_rows(spark):
     table = VersionedTable(spark, fresh_path(spark, "compact_versions"))
     for i in range(3):
         table.write(spark.range(i * 10, i * 10 + 10).repartition(4), "append")
-    files = F.count_distinct(F.input_file_name())
-    assert table.as_of().agg(files).first()[0] > 1
+    assert table.as_of().select(F.input_file_name()).distinct().count() > 1
     v = table.compact()
-    assert table.as_of(v).agg(files).first()[0] == 1
+    assert table.as_of(v).select(F.input_file_name()).distinct().count() == 1
     assert sorted(r.id for r in table.as_of(v).collect()) == sorted(r.id for r in table.as_of(v - 1).collect())
     assert table.history().first().operation == "compact"
 
