@@ -33,9 +33,13 @@ BLOCK_SCHEMA = """block bigint, doc_ids array<bigint>, held_out array<boolean>,
     words array<bigint>, trained array<int>"""
 
 
-def classes_of(words: np.ndarray, classes: int) -> np.ndarray:
-    """Class 0 is the end of a text, the last one holds rare and unknown words, the hash deals out the rest."""
-    return np.where(words == 0, 0, 1 + words.view("u8") % np.uint64(classes - 2)).astype("i4")
+def packed(tokens: np.ndarray) -> bytes:
+    """Token numbers in little space: most are small, so that their higher bytes, put side by side, shrink away."""
+    return pa.compress(tokens.view("u1").reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer, tokens: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * tokens, "zstd"), "u1").reshape(4, -1).T.copy().view("i4").ravel()
 
 
 def code_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -55,7 +59,7 @@ def code_blocks(docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
             lengths = np.diff([0, *ends])
             trained = np.bincount(coded[np.repeat(~np.array(held), lengths)], minlength=len(index))
             words = np.fromiter((xxh3_64_intdigest(w) if w else 0 for w in index), "u8", len(index)).view("i8")
-            row = [(TaskContext.get().partitionId() << 32) + done, ids, held, ends, coded.tobytes(), words,
+            row = [(TaskContext.get().partitionId() << 32) + done, ids, held, ends, packed(coded), words,
                    trained.astype("i4")]
             done += 1
             index, ids, held, ends, tokens = defaultdict(int), [], [], [], []
@@ -202,7 +206,8 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "entry"))
     entries = entries.select("block", "at", F.col("entry.words").alias("word"), "entry.trained")
     counts = stored(entries.groupBy("word").agg(F.sum("trained").alias("count")), "word_counts")
-    # The same classes as ``classes_of``: the remainder of the hash as an unsigned number.
+    # Class 0 is the end of a text, the last one holds rare and unknown words, the hash deals out the rest:
+    # by its remainder as an unsigned number.
     high, low, parts = F.shiftrightunsigned("word", 32), F.col("word").bitwiseAND(0xFFFFFFFF), classes - 2
     dealt = 1 + (high % parts * (2**32 % parts) + low) % parts
     per_class = np.zeros(classes)
@@ -216,23 +221,20 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
         for name in totals:
             totals[name] += row[name]
     vocabulary = Vocabulary(**totals, per_class=per_class)
+    its_class = F.when(F.col("word") == 0, 0).when(F.col("count") <= 1, classes - 1).otherwise(dealt).cast("int")
     known = (
         entries.select("block", "at", "word").join(counts, "word")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "count"))).alias("counts"))
-        .select("block", F.col("counts.count").alias("counts"))
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "count", its_class.alias("class")))).alias("known"))
+        .select("block", F.col("known.count").alias("counts"), F.col("known.class").alias("classes"))
     )
-    coded = stored(blocks.drop("trained").join(known, "block"), "counted_texts")
+    coded = stored(blocks.drop("words", "trained").join(known, "block"), "counted_texts")
 
     def read(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i] for c in batch.schema.names}
-                numbers = {c: row[c].values.to_numpy(zero_copy_only=False) for c in ("held_out", "ends", "words", "counts")}
-                numbers["classes"] = classes_of(numbers["words"], classes)
-                tokens = np.frombuffer(row["tokens"].as_buffer(), "i4")
-                rare = np.where(numbers["counts"] <= 1, classes - 1, numbers["classes"])
-                rare[(numbers["classes"] == 0)] = 0
-                yield row, numbers, tokens, rare
+                numbers = {c: row[c].values.to_numpy(zero_copy_only=False) for c in ("held_out", "ends", "counts", "classes")}
+                yield row, numbers, unpacked(row["tokens"].as_buffer(), int(numbers["ends"][-1]))
 
     weights = np.append(per_class[:-1], totals["once"])
     model = HiddenMarkovModel.untrained(states, weights)
@@ -242,10 +244,11 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
 
         def expect(batches: Iterator[pa.RecordBatch], model=quick) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + states * classes)
-            for _, numbers, tokens, of_word in read(batches):
+            for _, numbers, tokens in read(batches):
+                seen = numbers["classes"][tokens]
                 starts, lengths = training_stretches(numbers["ends"], numbers["held_out"])
                 for i in range(0, len(starts), 512):
-                    total += model.expected_counts(of_word[tokens], starts[i:i + 512], lengths[i:i + 512])
+                    total += model.expected_counts(seen, starts[i:i + 512], lengths[i:i + 512])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["at", "value"])
 
@@ -257,14 +260,14 @@ def score_texts(docs: DataFrame, states: int = 8, passes: int = 6, classes: int
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, v = vocabulary.tokens, vocabulary.words
-        for row, numbers, tokens, of_word in read(batches):
+        for row, numbers, tokens in read(batches):
             starts = np.concatenate([[0], numbers["ends"][:-1]])
             lengths = numbers["ends"] - starts
             seen = numbers["counts"]
             shares = vocabulary.word_shares(seen, numbers["classes"])
             shares[numbers["classes"] == 0] = 1.0
             add = lambda per_word: np.add.reduceat(per_word[tokens], starts)
-            scores = model.log10_likelihoods(of_word[tokens], starts, lengths) + add(np.log10(shares))
+            scores = model.log10_likelihoods(numbers["classes"][tokens], starts, lengths) + add(np.log10(shares))
             columns = [row["doc_ids"].values, row["held_out"].values, lengths, add((seen > 0).astype("i8")),
                        np.full(len(starts), n), add(np.log10((seen + 1) / (n + v + 1))), scores]
             yield pa.RecordBatch.from_arrays([
