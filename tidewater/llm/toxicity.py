@@ -109,16 +109,9 @@ def learn_toxicity(
     share = min(1.0, most / max(1, marked.count()))
     chosen = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            found = [feature_rates(x, buckets) for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("toxic"), pa.array([x for x, _ in found], pa.list_(pa.int32())),
-                pa.array([x for _, x in found], pa.list_(pa.float32()))], ["toxic", "features", "rates"])
-
     rows = stored(
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-        .mapInArrow(extract, "toxic int, features array<int>, rates array<float>"), "toxicity_sample")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int"), "text"),
+        "toxicity_sample")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         toxic = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
@@ -127,9 +120,10 @@ def learn_toxicity(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, buckets))
-        for batch in batches:
-            for toxic, found, rates in zip(batch.column("toxic").to_pylist(), batch.column("features"), batch.column("rates")):
-                sums[toxic, found.values.to_numpy()] += rates.values.to_numpy()
+        for batch in in_slices(batches):
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                found, rates = feature_rates(text, buckets)
+                sums[toxic, found] += rates
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used.astype("i4")), pa.array(sums[1, used]), pa.array(sums[0, used])], ["feature", "toxic", "other"])
@@ -147,11 +141,11 @@ def learn_toxicity(
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             places, values = [], []
-            for found, rates in zip(batch.column("features"), batch.column("rates")):
-                _, mine, place = np.intersect1d(
-                    found.values.to_numpy(), known, assume_unique=True, return_indices=True)
+            for text in batch.column("text").to_pylist():
+                found, rates = feature_rates(text, buckets)
+                _, mine, place = np.intersect1d(found, known, assume_unique=True, return_indices=True)
                 places.append(place.astype("i4"))
-                values.append(rates.values.to_numpy()[mine] * scale[place])
+                values.append(rates[mine] * scale[place])
             yield pa.RecordBatch.from_arrays([
                 batch.column("toxic"), pa.array(places, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))],
                 ["toxic", "places", "scaled"])
@@ -160,8 +154,9 @@ def learn_toxicity(
     def vector(places, scaled):
         return SparseVector(len(known), places, scaled)
 
+    chosen_features = rows.mapInArrow(select, "toxic int, places array<int>, scaled array<double>")
     # The sample is small, and with few partitions each step of the fit is a single stage.
-    examples = rows.mapInArrow(select, "toxic int, places array<int>, scaled array<double>").coalesce(4)
+    examples = stored(chosen_features, "toxicity_examples").coalesce(4)
     fitted = LogisticRegression(
         featuresCol="scaled", labelCol="toxic", regParam=3e-4, maxIter=40, standardization=False,
     ).fit(examples.select(F.col("toxic").cast("double"), vector("places", "scaled").alias("scaled")))
