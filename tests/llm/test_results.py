@@ -3,6 +3,8 @@
 import math
 import random
 import re
+import time
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -222,6 +224,19 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert math.isclose(found[0], math.log10(total), rel_tol=1e-9)
 
 
+def test_letter_runs_hold_all_letters_and_take_little_longer_than_words():
+    signs = [chr(i) for i in range(0x110000)]
+    assert language_id.letter_runs(" ".join(signs)) == [c for c in signs if c.isalpha()]
+    assert language_id.letter_runs("x²y a_b ½ né٣Ⅷz") == ["x", "y", "a", "b", "né", "z"]
+    assert language_id.letter_runs("½ 12 _") == language_id.letter_runs("") == []
+    text = "plain words and größere Wörter " * 10_000
+
+    def seconds(work):
+        return min(timeit.repeat(lambda: work(text), timer=time.process_time, number=1, repeat=5))
+
+    assert seconds(language_id.letter_runs) < 5 * seconds(re.compile(r"\w+").findall)
+
+
 def test_classifiers_on_held_out_texts(spark):
     stems = {"en": "the", "de": "und"}
     rows = [(i, prose(i, 60, stem=stems[lang]) + (" scoundrelly" if i % 3 == 0 else ""), lang, "a", 0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,9 +18,19 @@ UNDETERMINED = "und"
 MAX_LABELLED = 20_000
 MAX_ENTRIES = 50_000
 LONGEST_RUN = 5
-# Signs such as fractions and superscript digits count as word characters to ``\w``, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD_SIGNS = re.compile(r"[^\W\d_]+")
+
+
+def letter_runs(text: str) -> list[str]:
+    """The maximal runs of letters in a text, in order.
+
+    Signs such as fractions and superscript digits are word characters to a pattern, but no letters.
+    Naming them all in the pattern makes it slow on every text, so they are split off only where they occur.
+    """
+    runs = WORD_SIGNS.findall(text)
+    if "".join(runs).isalpha():
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 class LanguageModel:
@@ -66,7 +75,7 @@ class LanguageModel:
         """Language and its probability for each text."""
         if len(self.memo) > 500_000:
             self.memo, self.scores = {}, self.scores[:0]
-        split = [LETTERS.findall((x or "").lower()) for x in texts]
+        split = [letter_runs((x or "").lower()) for x in texts]
         new = list({w for words in split for w in words if w not in self.memo})
         if new and self.languages:
             self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new))))
